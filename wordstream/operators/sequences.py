@@ -130,3 +130,19 @@ def dense_ids(df: DataFrame, order, start: Column | int = 0, name: str = "id",
     numbered = tagged.withColumn("__part", part).join(F.broadcast(offsets), "__part")
     return numbered.withColumn(name, (start_col + F.col("__offset") + index + 1).cast("long")) \
                    .drop("__mid", "__part", "__offset")
+
+
+def with_running_sum(df: DataFrame, keys, order: str, value: str, width: int,
+                     name: str = "running_sum") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over rows of the key with ``order`` up
+    to and including this row's (``order`` unique within a key)."""
+    keys = list(keys)
+    b = "__bucket"
+    rows = df.withColumn(b, _bucket(F.col(order), width))
+    inside = Window.partitionBy(*keys, b).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("__inside", F.sum(value).over(inside))
+    sums = rows.groupBy(*keys, b).agg(F.sum(value).alias("__sum"))
+    chain = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*keys, b, F.coalesce(F.sum("__sum").over(chain), F.lit(0)).alias("__earlier"))
+    rows = rows.join(sums, [*keys, b], "left")
+    return rows.withColumn(name, F.col("__inside") + F.col("__earlier")).drop(b, "__inside", "__earlier")

@@ -81,3 +81,80 @@ def word_length_histogram(spark: SparkSession, folder: str, topics=None) -> Data
     tokens = record_tokens(_records(spark, folder, topics), keep=("topic",))
     return (tokens.groupBy("topic", F.length("token").alias("length"))
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+def _on_time_tokens(spark, folder, seconds):
+    """Tokens of records that are not late by more than ``seconds``."""
+    from wordstream.plans.traffic import late_flags
+    from wordstream.operators.tokens import explode_tokens
+    from wordstream.operators.records import summarized
+    recs = late_flags(summarized(_records(spark, folder)), seconds)
+    return recs, explode_tokens(recs.where(~F.col("late")), keep=["timestamp"])
+
+
+def late_data_update_mode(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """Final windowed word counts when rows later than one window are dropped.
+
+    A record is late when it trails the largest time among lower offsets of
+    its topic partition by more than ``seconds``; late records count nothing.
+    """
+    _, tokens = _on_time_tokens(spark, folder, seconds)
+    return windowed_counts(tokens, "words", seconds, value_name="token")
+
+
+def closed_window_counts(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """Word counts of the windows a watermark of ``seconds`` has closed at the
+    end of the input: window_end at most the largest record time minus ``seconds``."""
+    recs, tokens = _on_time_tokens(spark, folder, seconds)
+    horizon = recs.agg(F.max("timestamp").alias("__top"))
+    counts = windowed_counts(tokens, "words", seconds, value_name="token")
+    closed = counts.crossJoin(F.broadcast(horizon)).where(
+        F.col("window_end") <= F.col("__top") - F.expr(f"INTERVAL {int(seconds)} SECONDS"))
+    return closed.drop("__top")
+
+
+def publish_window_results(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """Every windowed statistic row as a JSON result message keyed by statistic."""
+    from wordstream.functions.codecs import encode_window_result
+    stats = windowed_statistics_table(spark, folder, seconds)
+    return stats.select("statistic", "window_start", "window_end", F.col("value").alias("item"), "n",
+                        encode_window_result(F.col("window_start"), F.col("window_end"),
+                                             F.col("value"), F.col("n")).alias("value"))
+
+
+def write_results_topic(messages: DataFrame, path: str) -> None:
+    """Write result messages as broker records (key = statistic) to ``path``."""
+    records = messages.select(F.col("statistic").cast("binary").alias("key"),
+                              F.col("value").cast("binary").alias("value"),
+                              F.lit("results").alias("topic"), F.lit(0).alias("partition"),
+                              F.monotonically_increasing_id().alias("offset"),
+                              F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"))
+    records.write.mode("errorifexists").parquet(path)
+
+
+def report_from_results(results: DataFrame, statistic: str = "initials") -> DataFrame:
+    """Per window of one statistic, each item's share of the window total."""
+    from wordstream.functions.codecs import decode_window_result
+    from wordstream.operators.report import share_of_total
+    msgs = results.where(F.col("key").cast("string") == statistic).select(
+        decode_window_result(F.col("value").cast("string")).alias("m"))
+    rows = msgs.select(F.col("m.start").alias("report_window"), F.col("m.value").alias("item"),
+                       F.col("m.count").alias("n"))
+    shared = share_of_total(rows, "report_window", amount="n")
+    return shared.select("report_window", "item", "n", "share", "share_label")
+
+
+def read_results_report(spark: SparkSession, folder: str, statistic: str = "initials",
+                        seconds: int = 3600) -> DataFrame:
+    """Publish the windowed results to a results topic folder, read it back from
+    the beginning, and turn one statistic into per-window share reports written
+    per window."""
+    import os
+    import uuid
+    from wordstream.session import job_dir
+    from wordstream.sources.topics import read_topics as replay
+    run = job_dir(spark, "runs", f"results-{uuid.uuid4().hex}")
+    write_results_topic(publish_window_results(spark, folder, seconds), os.path.join(run, "topic"))
+    report = report_from_results(replay(spark, os.path.join(run, "topic"), ["results"]), statistic)
+    report.write.partitionBy("report_window").parquet(os.path.join(run, "reports"))
+    return report
