@@ -36,8 +36,9 @@ def json_object(text: Column, ddl: str) -> Column:
     its compact JSON text.
     """
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{ddl}>>")
-    whole = (F.size(wrapped) == 1) & wrapped[0].isNotNull() & text.rlike(r"\}[ \t\r\n]*\z")
-    return F.when(whole, wrapped[0])
+    first = F.get(wrapped, 0)
+    whole = (F.size(wrapped) == 1) & first.isNotNull() & text.rlike(r"\}[ \t\r\n]*\z")
+    return F.when(whole, first)
 
 
 def with_json_object(df, text: Column, ddl: str, name: str):
@@ -50,8 +51,9 @@ def with_json_object(df, text: Column, ddl: str, name: str):
     staged = df.withColumn(tmp_text, text).withColumn(
         tmp_arr, F.from_json(F.concat(F.lit("["), F.col(tmp_text), F.lit("]")), f"array<struct<{ddl}>>"))
     arr, txt = F.col(tmp_arr), F.col(tmp_text)
-    whole = (F.size(arr) == 1) & arr[0].isNotNull() & txt.rlike(r"\}[ \t\r\n]*\z")
-    return staged.withColumn(name, F.when(whole, arr[0])).drop(tmp_text, tmp_arr)
+    first = F.get(arr, 0)
+    whole = (F.size(arr) == 1) & first.isNotNull() & txt.rlike(r"\}[ \t\r\n]*\z")
+    return staged.withColumn(name, F.when(whole, first)).drop(tmp_text, tmp_arr)
 
 
 def summary_text(value: Column, field: str = SUMMARY_FIELD) -> Column:
