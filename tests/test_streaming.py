@@ -102,3 +102,21 @@ def test_outbox_restart_sends_no_mail_twice(spark):
     assert [(m.offset, m.recipient) for m in mails] == [(0, "ana@example.com"), (2, "bo@example.com")]
     assert mails[1].text.startswith("Ola , você")
     assert spark.read.parquet(os.path.join(run, "q")).count() == 1
+
+
+def test_change_feed_stream_equals_batch(spark, data_dir):
+    from wordstream.operators.registry import apply_changes
+    from wordstream.sources.tables import CHANGE_SCHEMA
+    from wordstream.streaming.registry_feed import read_registry, start_change_feed
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(os.path.join(data_dir, "sf0.001", "registry_changes.parquet"))
+    land = tempfile.mkdtemp(prefix="land-changes-", dir="/tmp")
+    for i, part in enumerate(changes.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        _land(part, land, f"c{i}")
+    run = tempfile.mkdtemp(prefix="run-changes-", dir="/tmp")
+    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("pathGlobFilter", "*.parquet").parquet(land)
+    start_change_feed(stream, os.path.join(run, "out"), os.path.join(run, "ck"), available_now=True).wait()
+    tombstones = spark.read.parquet(os.path.join(run, "out")).where("op = 'delete'").count()
+    assert tombstones > 0
+    got = sorted(map(tuple, read_registry(spark, os.path.join(run, "out")).collect()))
+    assert got == sorted(map(tuple, apply_changes(changes).collect()))
