@@ -120,3 +120,20 @@ def test_change_feed_stream_equals_batch(spark, data_dir):
     assert tombstones > 0
     got = sorted(map(tuple, read_registry(spark, os.path.join(run, "out")).collect()))
     assert got == sorted(map(tuple, apply_changes(changes).collect()))
+
+
+def test_result_publisher_messages_decode_to_batch_counts(spark, data_dir):
+    from wordstream.functions.codecs import decode_window_result
+    from wordstream.streaming.results import start_result_publisher
+    path = os.path.join(data_dir, "sf0.001", "topic_records.parquet")
+    run = tempfile.mkdtemp(prefix="run-results-", dir="/tmp")
+    start_result_publisher(stream_parquet(spark, path, RECORD_SCHEMA), os.path.join(run, "ck"),
+                           out_dir=os.path.join(run, "topic"), available_now=True).wait()
+    msgs = spark.read.parquet(os.path.join(run, "topic")).select(
+        F.col("key").cast("string").alias("statistic"),
+        decode_window_result(F.col("value").cast("string")).alias("m"))
+    got = msgs.select("statistic", F.col("m.start").alias("window_start"), F.col("m.value").alias("value"),
+                      F.col("m.count").alias("n"))
+    batch = windowed_statistics(record_tokens(spark.read.schema(RECORD_SCHEMA).parquet(path)), 3600) \
+        .select("statistic", "window_start", "value", "n")
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
