@@ -5,6 +5,7 @@ from wordstream.operators.counts import newest_first, windowed_counts, windowed_
 from wordstream.operators.tokens import record_tokens
 from wordstream.plans.lines import line_statistics, preview
 
+# Made-up messages for the test; the last one is deliberately not JSON.
 GOLDEN = [
     (utc(2024, 1, 1, 0, 0, 1), '{"id":2,"resumo":"Spark Python stream Spark"}'),
     (utc(2024, 1, 1, 0, 0, 9, 999000), '{"id":3,"resumo":"Registry  spark"}'),

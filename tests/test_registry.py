@@ -14,6 +14,7 @@ CHG = "change_seq bigint, changed_at timestamp, op string, id bigint, nome strin
 
 
 def _post(i, name):
+    """A made-up sign-up request for the test."""
     return (i, utc(2026, 5, 4, 0, 0, i), "POST", "/users", "application/json",
             json.dumps({"nome": name, "email": f"{name}@example.com", "resumo": "s"}))
 

@@ -14,7 +14,7 @@ import os
 SQL_DIR = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str | None:
+def query_sql(name: str) -> str | None:
     """The SQL statement of query ``name``, or None when it has none."""
     path = os.path.join(SQL_DIR, "sql", f"{name}.sql")
     if not os.path.exists(path):
