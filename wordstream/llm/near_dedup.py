@@ -77,26 +77,44 @@ def shingle_parts(rows: DataFrame, words: int, parts: int) -> DataFrame:
     return rows.mapInPandas(send, "part int, ids array<long>, counts array<int>, sets array<long>, low array<int>")
 
 
+def _shared(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of one part that several documents have: ``ids`` of all
+    documents, then owner (a place in ``ids``), low bits and document count of each."""
+    counts = np.concatenate(group["counts"].to_list())
+    keys = np.concatenate(group["low"].to_list()).view(np.uint32).astype(np.uint64) << np.uint64(32)
+    keys |= np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
+    keys.sort()
+    low = (keys >> np.uint64(32)).astype(np.uint32)
+    again = low[1:] == low[:-1]
+    shared = np.r_[again, False] | np.r_[False, again]
+    low, owner = low[shared], (keys[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    df = np.diff(np.r_[np.flatnonzero(np.r_[True, low[1:] != low[:-1]]), len(low)]) if len(low) else np.zeros(0, int)
+    return np.concatenate(group["ids"].to_list()), owner, low, np.repeat(df, df)
+
+
+def shared_counts(parts: DataFrame) -> DataFrame:
+    """``id`` and ``shared``: how many of a document's shingles another one has too."""
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        ids, owner, _, _ = _shared(group)
+        shared = np.bincount(owner, minlength=len(ids))
+        return pd.DataFrame({"id": ids[shared > 0], "shared": shared[shared > 0]})
+
+    return (parts.groupBy("part").applyInPandas(count, "id long, shared long")
+            .groupBy("id").agg(F.sum("shared").alias("shared")))
+
+
 def shared_shingles(parts: DataFrame) -> DataFrame:
     """Per document and part, the shingles that other documents have too:
-    ``id``, ``found`` (array of ``df``, documents with it, and ``shingle``)."""
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        low = np.concatenate(group["low"].to_list()).view(np.uint32)
-        owner = np.repeat(np.concatenate(group["ids"].to_list()), np.concatenate(group["counts"].to_list()))
-        order = np.argsort(low, kind="stable")
-        low, owner = low[order], owner[order]
-        starts = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
-        df = np.diff(np.r_[starts, len(low)])
-        df = np.repeat(df, df)
-        keep = df > 1
-        low, owner, df = low[keep], owner[keep], df[keep]
+    ``id``, ``df`` (documents with each) and ``shingle``."""
+    def find(group: pd.DataFrame) -> pd.DataFrame:
+        ids, owner, low, df = _shared(group)
         order = np.argsort(owner, kind="stable")
-        ids, at = np.unique(owner[order], return_index=True)
+        which, at = np.unique(owner[order], return_index=True)
         shingle = (low[order].astype(np.int64) << 24) | int(group["part"].iloc[0])
-        return pd.DataFrame({"id": ids, "df": np.split(df[order].astype(np.int32), at[1:]) if len(ids) else [],
-                             "shingle": np.split(shingle, at[1:]) if len(ids) else []})
+        cut = lambda values: np.split(values, at[1:]) if len(which) else []
+        return pd.DataFrame({"id": ids[which], "df": cut(df[order].astype(np.int32)), "shingle": cut(shingle)})
 
-    return parts.groupBy("part").applyInPandas(count, "id long, df array<int>, shingle array<long>")
+    return parts.groupBy("part").applyInPandas(find, "id long, df array<int>, shingle array<long>")
 
 
 def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -153,6 +171,20 @@ def compare_clusters(members: DataFrame, words: int, percent: int) -> DataFrame:
     return dealt.groupBy("cluster", "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def _parts(rows: DataFrame) -> int:
+    """How many parts the shingles of these texts need, for a few million in each."""
+    return max(6, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
+
+
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a wanted ``id``.  Most others are left out before any text
+    is shuffled, by a table of at most ``SLOTS`` hash slots."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int")
+    slots = wanted.select(slot.alias("slot")).distinct()
+    near = rows.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
+    return near.join(wanted, "id", "left_semi")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of ``percent`` or more.
@@ -166,9 +198,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     shingles are shuffled once, in four bytes each.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), text_or_empty(text).alias("text"))
-    bytes_ = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(6, -(-bytes_ // PART_BYTES))
-    sent = saved(shingle_parts(rows.where("id IS NOT NULL"), words, parts), "shingles")
+    sent = saved(shingle_parts(rows.where("id IS NOT NULL"), words, _parts(rows)), "shingles")
 
     # Equal sets are one document from here on, stood for by the smallest id.
     sets = saved(sent.where("part = -1").select(F.posexplode("ids").alias("n", "id"), "counts", "sets").select(
@@ -179,31 +209,28 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     copies = saved(sets.join(same, ["h1", "h2", "n_shingles"]).where("id <> first").select(
         F.col("id").alias("a"), F.col("first").alias("b")), "copies")
 
-    # A document needs a partner for all but this many of its shingles.
-    found = saved(shared_shingles(sent.where("part >= 0")), "shared-shingles")
+    # All but this many of a document's shingles must occur in its partner.
     spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
-    likely = (found.groupBy("id").agg(F.sum(F.size("df")).alias("shared"))
-              .join(sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
-              .withColumn("rarest", spare + 1 - (F.col("n_shingles") - F.col("shared")))
-              .where("rarest > 0").join(copies.select(F.col("a").alias("id")), "id", "left_anti"))
-    likely = saved(likely.select("id", F.col("rarest").cast("int").alias("rarest")), "likely")
-    rare = (found.join(likely, "id").groupBy("id", "rarest")
-            .agg(F.flatten(F.collect_list(F.arrays_zip("df", "shingle"))).alias("all"))
-            .select("id", F.explode(F.slice(F.sort_array("all"), 1, F.col("rarest"))).alias("one"))
-            .select("id", F.col("one.shingle").alias("shingle")))
-    rare = saved(rare, "rare-shingles")
+    rarest = (spare + 1 - (F.col("n_shingles") - F.col("shared"))).cast("int")
+    size = sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    likely = saved(shared_counts(sent.where("part >= 0")).join(size, "id").where(rarest > 0)
+                   .join(copies.select(F.col("a").alias("id")), "id", "left_anti").select("id", "n_shingles"), "likely")
+
+    # Among those, the shingles by which two similar documents must meet.
+    few = saved(_only(rows, likely).select("id", "text"), "likely-texts")
+    found = saved(shared_shingles(shingle_parts(few, words, _parts(few)).where("part >= 0")), "shared-shingles")
+    met = (found.groupBy("id").agg(F.flatten(F.collect_list(F.arrays_zip("df", "shingle"))).alias("all"))
+           .withColumn("shared", F.size("all")).join(likely, "id").where(rarest > 0))
+    rare = saved(met.select("id", F.explode(F.slice(F.sort_array("all"), F.lit(1), rarest)).alias("one"))
+                 .select("id", F.col("one.shingle").alias("shingle")), "rare-shingles")
     leaders = saved(rare.groupBy("shingle").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").select("shingle", "b"), "leaders")
     clusters = components(rare.join(leaders, "shingle").select(F.col("id").alias("a"), "b"))
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("id"), "component").distinct())
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     clusters = saved(clusters.join(sizes, "component").withColumnRenamed("component", "cluster"), "clusters")
-
-    # At most SLOTS rows to broadcast: only texts that may be needed are shuffled.
-    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int")
-    slots = clusters.select(slot.alias("slot")).distinct()
-    texts = rows.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
-    links = compare_clusters(texts.join(clusters, "id"), words, percent)
+    texts = few.join(clusters, "id")
+    links = compare_clusters(texts, words, percent)
     joined = components(links.unionByName(copies))
     known = sets.select("id", "n_shingles").join(saved(joined, "components"), "id", "left").select(
         "id", F.col("n_shingles").cast("long").alias("n_shingles"),
