@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from wordstream.llm.common import numbered, read, saved, text_or_empty
 
-MEMO_WORDS = 300_000
+MEMO_WORDS = 1_000_000
+#: A special token of the vocabulary, put between words that are encoded together.
+BETWEEN = "<|startoftext|>"
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -28,18 +30,31 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.between = self.tokenizer.token_to_id(BETWEEN)
         self.memo: dict[str, bytes] = {"": b""}
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, "<u4").tobytes() for one in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many in one call where the special token is theirs alone."""
+        ids = self._ids([BETWEEN.join(words)])[0]
+        cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.between)
+        if len(cuts) == len(words) - 1:
+            self.memo.update(zip(words, (ids[a:b] for a, b in zip([0, *(cuts + 4)], [*cuts, len(ids)]))))
+        else:
+            self.memo.update(zip(words, self._ids(words)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words}.difference(self.memo))
+        new = set().union(*split).difference(self.memo)
         if len(self.memo) + len(new) > MEMO_WORDS:
             self.memo = {"": b""}
-            new = list({w for words in split for w in words if w})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.memo[word] = np.array(found.ids, "<u4").tobytes()
+            new = set().union(*split) - {""}
+        words = list(new)
+        for at in range(0, len(words), 2_000):
+            self._learn(words[at:at + 2_000])
         get = self.memo.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
