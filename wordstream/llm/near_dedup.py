@@ -212,9 +212,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     # All but this many of a document's shingles must occur in its partner.
     spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
     rarest = (spare + 1 - (F.col("n_shingles") - F.col("shared"))).cast("int")
-    size = sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    size = (sets.join(copies.select(F.col("a").alias("id")), "id", "left_anti")
+            .groupBy("id").agg(F.max("n_shingles").alias("n_shingles")))
     likely = saved(shared_counts(sent.where("part >= 0")).join(size, "id").where(rarest > 0)
-                   .join(copies.select(F.col("a").alias("id")), "id", "left_anti").select("id", "n_shingles"), "likely")
+                   .select("id", "n_shingles"), "likely")
 
     # Among those, the shingles by which two similar documents must meet.
     few = saved(_only(rows, likely).select("id", "text"), "likely-texts")
