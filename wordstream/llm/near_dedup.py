@@ -22,6 +22,7 @@ from wordstream.llm.components import components
 
 BATCH = 1_000             # documents whose shingles are sent together
 PART_BYTES = 32_000_000   # bytes of text whose shingles one task counts
+LEAST_PARTS = 32          # so that small inputs are counted by many tasks too
 BLOCK = 4_096             # documents of a cluster that one task compares with as many others
 SLOTS = 1 << 18
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)
@@ -173,7 +174,7 @@ def compare_clusters(members: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _parts(rows: DataFrame) -> int:
     """How many parts the shingles of these texts need, for a few million in each."""
-    return max(6, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
+    return max(LEAST_PARTS, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
 
 
 def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
