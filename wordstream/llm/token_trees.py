@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wordstream.llm.common import text_or_empty
 
-LEAF = 512
-MEMO_UNITS = 300_000
+LEAF = 256
+MEMO_UNITS = 1_000_000
 SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Pre-tokens of byte-level vocabularies may start with white space but never
 #: go from another character into it, so a text can be cut there.
@@ -157,8 +157,8 @@ def apply_edits(counted: DataFrame, tokenizer: str) -> DataFrame:
 
     ``edits`` is an array of ``start``, ``end`` (code points, end exclusive) and
     ``text``, applied in order, each to what the one before left; places beyond
-    the text mean its end.  A null array changes nothing.  Adds ``encoded``,
-    the characters that were encoded again.
+    the text mean its end.  A null array changes nothing.  Adds ``before``, the
+    tokens until then, and ``encoded``, the characters that were encoded again.
     """
     kind = counted.schema["id"].dataType.simpleString()
 
@@ -167,11 +167,14 @@ def apply_edits(counted: DataFrame, tokenizer: str) -> DataFrame:
             rows = []
             for key, text, leaves, edits in zip(batch["id"], batch["text"], batch["leaves"], batch["edits"]):
                 tree, encoded = TokenTree([(x["chars"], x["tokens"]) for x in leaves]), 0
+                before = tree.tokens[1]
                 for edit in edits if edits is not None else ():
                     text, n = tree.edit(text, edit["start"], edit["end"], edit["text"] or "", counter(tokenizer))
                     encoded += n
-                rows.append((key, text, tree.tokens[1], [dict(chars=c, tokens=n) for c, n in tree.leaves()], encoded))
-            yield pd.DataFrame(rows, columns=["id", "text", "tokens", "leaves", "encoded"])
+                rows.append((key, text, tree.tokens[1], [dict(chars=c, tokens=n) for c, n in tree.leaves()],
+                             before, encoded))
+            yield pd.DataFrame(rows, columns=["id", "text", "tokens", "leaves", "before", "encoded"])
 
     return counted.select("id", "text", "leaves", "edits").mapInPandas(
-        apply, f"id {kind}, text string, tokens long, leaves array<struct<chars:int,tokens:int>>, encoded long")
+        apply, f"id {kind}, text string, tokens long, leaves array<struct<chars:int,tokens:int>>, "
+               "before long, encoded long")
