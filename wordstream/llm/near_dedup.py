@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from wordstream.llm.common import read, saved, text_or_empty
 from wordstream.llm.components import components
 
-BATCH = 1_000             # documents whose shingles are sent together
-PART_BYTES = 32_000_000   # bytes of text whose shingles one task counts
+BATCH = 250               # documents whose shingles are sent together
+PART_BYTES = 16_000_000   # bytes of text whose shingles one task counts
 LEAST_PARTS = 32          # so that small inputs are counted by many tasks too
 BLOCK = 4_096             # documents of a cluster that one task compares with as many others
 SLOTS = 1 << 18
@@ -54,28 +55,32 @@ def shingle_parts(rows: DataFrame, words: int, parts: int) -> DataFrame:
     low 32 bits (``low``).  Part -1 holds one row per batch with the documents'
     set sizes (``counts``) and two hashes of each whole set (``sets``).
     """
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
+                        ("sets", pa.list_(pa.int64())), ("low", pa.list_(pa.int32()))])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), BATCH):
-                ids = batch["id"].to_numpy()[at:at + BATCH]
-                sets = [shingles(t, words) for t in batch["text"].iloc[at:at + BATCH]]
+            for at in range(0, batch.num_rows, BATCH):
+                few = batch.slice(at, BATCH)
+                ids = few["id"].to_numpy()
+                sets = [shingles(t, words) for t in few["text"].to_pylist()]
                 sizes = np.array([len(s) for s in sets])
-                digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-                flat = np.concatenate(sets) if len(sets) else np.zeros(0, np.uint64)
-                part = ((flat >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-                owner = np.repeat(np.arange(len(sets)), sizes)
+                digests = b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets)
+                flat = np.concatenate(sets)
+                part = ((flat >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+                owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
                 order = np.argsort(part, kind="stable")
                 ends = np.searchsorted(part[order], np.arange(parts + 1))
-                out = [(-1, ids, sizes.astype(np.int32), np.frombuffer(b"".join(digests), np.int64), None)]
+                out = [(-1, ids, sizes.astype(np.int32), np.frombuffer(digests, np.int64), None)]
                 for p in range(parts):
                     mine = order[ends[p]:ends[p + 1]]
                     if len(mine):
                         which, counts = np.unique(owner[mine], return_counts=True)
                         out.append((p, ids[which], counts.astype(np.int32), None,
                                     flat[mine].astype(np.uint32).view(np.int32)))
-                yield pd.DataFrame(out, columns=["part", "ids", "counts", "sets", "low"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
-    return rows.mapInPandas(send, "part int, ids array<long>, counts array<int>, sets array<long>, low array<int>")
+    return rows.mapInArrow(send, "part int, ids array<long>, counts array<int>, sets array<long>, low array<int>")
 
 
 def _shared(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
