@@ -83,11 +83,12 @@ def shingle_parts(rows: DataFrame, words: int, parts: int) -> DataFrame:
     return rows.mapInArrow(send, "part int, ids array<long>, counts array<int>, sets array<long>, low array<int>")
 
 
-def _shared(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _shared(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The shingles of one part that several documents have: ``ids`` of all
     documents, then owner (a place in ``ids``), low bits and document count of each."""
-    counts = np.concatenate(group["counts"].to_list())
-    keys = np.concatenate(group["low"].to_list()).view(np.uint32).astype(np.uint64) << np.uint64(32)
+    flat = lambda name: part[name].combine_chunks().flatten().to_numpy()
+    counts = flat("counts")
+    keys = flat("low").view(np.uint32).astype(np.uint64) << np.uint64(32)
     keys |= np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
     keys.sort()
     low = (keys >> np.uint64(32)).astype(np.uint32)
@@ -95,32 +96,33 @@ def _shared(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     shared = np.r_[again, False] | np.r_[False, again]
     low, owner = low[shared], (keys[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     df = np.diff(np.r_[np.flatnonzero(np.r_[True, low[1:] != low[:-1]]), len(low)]) if len(low) else np.zeros(0, int)
-    return np.concatenate(group["ids"].to_list()), owner, low, np.repeat(df, df)
+    return flat("ids"), owner, low, np.repeat(df, df)
 
 
 def shared_counts(parts: DataFrame) -> DataFrame:
     """``id`` and ``shared``: how many of a document's shingles another one has too."""
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        ids, owner, _, _ = _shared(group)
+    def count(part: pa.Table) -> pa.Table:
+        ids, owner, _, _ = _shared(part)
         shared = np.bincount(owner, minlength=len(ids))
-        return pd.DataFrame({"id": ids[shared > 0], "shared": shared[shared > 0]})
+        return pa.table({"id": ids[shared > 0], "shared": shared[shared > 0]})
 
-    return (parts.groupBy("part").applyInPandas(count, "id long, shared long")
+    return (parts.groupBy("part").applyInArrow(count, "id long, shared long")
             .groupBy("id").agg(F.sum("shared").alias("shared")))
 
 
 def shared_shingles(parts: DataFrame) -> DataFrame:
     """Per document and part, the shingles that other documents have too:
     ``id``, ``df`` (documents with each) and ``shingle``."""
-    def find(group: pd.DataFrame) -> pd.DataFrame:
-        ids, owner, low, df = _shared(group)
+    def find(part: pa.Table) -> pa.Table:
+        ids, owner, low, df = _shared(part)
         order = np.argsort(owner, kind="stable")
         which, at = np.unique(owner[order], return_index=True)
-        shingle = (low[order].astype(np.int64) << 24) | int(group["part"].iloc[0])
-        cut = lambda values: np.split(values, at[1:]) if len(which) else []
-        return pd.DataFrame({"id": ids[which], "df": cut(df[order].astype(np.int32)), "shingle": cut(shingle)})
+        ends = pa.array(np.r_[at, len(order)].astype(np.int32))
+        shingle = (low[order].astype(np.int64) << 24) | part["part"][0].as_py()
+        return pa.table({"id": ids[which], "df": pa.ListArray.from_arrays(ends, pa.array(df[order].astype(np.int32))),
+                         "shingle": pa.ListArray.from_arrays(ends, pa.array(shingle))})
 
-    return parts.groupBy("part").applyInPandas(find, "id long, df array<int>, shingle array<long>")
+    return parts.groupBy("part").applyInArrow(find, "id long, df array<int>, shingle array<long>")
 
 
 def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
