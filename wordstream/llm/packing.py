@@ -7,7 +7,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +23,15 @@ class WordEncoder:
     """Token ids of texts, as little-endian 32-bit words.
 
     For tokenizers that never join text across a space.  Each distinct piece
-    between spaces is encoded once and remembered, up to ``MEMO_WORDS``.
+    between spaces is encoded once and remembered, up to ``memo_words``: about
+    200 MB for a million.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_words: int = MEMO_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.memo_words = memo_words
         self.between = self.tokenizer.token_to_id(BETWEEN)
         self.memo: dict[str, bytes] = {"": b""}
 
@@ -49,7 +51,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = set().union(*split).difference(self.memo)
-        if len(self.memo) + len(new) > MEMO_WORDS:
+        if len(self.memo) + len(new) > self.memo_words:
             self.memo = {"": b""}
             new = set().union(*split) - {""}
         words = list(new)
@@ -59,16 +61,17 @@ class WordEncoder:
         return [b"".join(map(get, words)) for words in split]
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
     """The encoder of a tokenizer file, loaded once per Python process."""
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _encoders[path] = WordEncoder(path)
+    _encoders[path].memo_words = memo_words
     return _encoders[path]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, doc_id: str = "doc_id",
-                 text: str = "text", keep_ids: bool = False) -> DataFrame:
+                 text: str = "text", keep_ids: bool = False, memo_words: int = MEMO_WORDS) -> DataFrame:
     """Documents as token ids plus ``end_id``, cut where longer than ``capacity``.
 
     Returns ``id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, with
@@ -78,20 +81,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     kind = docs.schema[doc_id].dataType.simpleString()
     end = int(end_id).to_bytes(4, "little")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part, rows = batch.iloc[at:at + 512], []
-                for key, ids in zip(part["id"], encoder(tokenizer).encode(part["text"].tolist())):
+            for at in range(0, batch.num_rows, 512):
+                few, owners, rows = batch.slice(at, 512), [], []
+                for i, ids in enumerate(encoder(tokenizer, memo_words).encode(few["text"].to_pylist())):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start:start + 4 * capacity]
-                        rows.append((key, piece, start // 4, len(own) // 4, zlib.crc32(own))
-                                    + ((own,) if keep_ids else ()))
-                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"]
-                                   + ["ids"] * keep_ids)
+                        owners.append(i)
+                        rows.append((piece, start // 4, len(own) // 4, zlib.crc32(own), own))
+                made = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(),
+                                                                    pa.binary()))]
+                yield pa.RecordBatch.from_arrays([few["id"].take(pa.array(owners)), *made][:len(columns)], columns)
 
-    return docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text")).mapInPandas(
+    return docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text")).mapInArrow(
         cut, f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids)
 
 
@@ -183,9 +189,10 @@ def sequences(packed: DataFrame) -> DataFrame:
         F.col("parts.id").alias("documents"))
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, tokens: int = 2048) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, tokens: int = 2048,
+                     memo_words: int = MEMO_WORDS) -> DataFrame:
     """Where every piece of every document lies in sequences of ``tokens``."""
-    placed = pack(saved(token_pieces(docs, tokenizer, tokens), "pieces"), tokens)
+    placed = pack(saved(token_pieces(docs, tokenizer, tokens, memo_words=memo_words), "pieces"), tokens)
     return placed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32",
                          F.col("sequence_id").cast("long").alias("sequence_id"),
                          F.col("offset").cast("long").alias("offset"))

@@ -28,6 +28,7 @@ MIN_PREFIX, MAX_PREFIX = 4, 10
 SAMPLE = 10_000       # labelled documents the lexicon and the scale are fitted on, about
 CANDIDATES = 5_000    # strongest word beginnings looked at for the lexicon
 ENTRIES = 400         # largest lexicon
+HELD = 50_000         # word beginnings a task counts before it hands them on
 MIN_DOCS = 3          # toxic documents an entry must occur in
 MIN_RATIO = 4.0       # how much more often it must occur in toxic text
 
@@ -66,6 +67,8 @@ def word_beginnings(rows: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+        hand_on = lambda: pd.DataFrame([(k, *v) for k, v in found.items()],
+                                       columns=["key", "clean_docs", "toxic_docs", "clean_uses", "toxic_uses"])
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
                 own: dict[str, int] = defaultdict(int)
@@ -78,8 +81,10 @@ def word_beginnings(rows: DataFrame) -> DataFrame:
                     entry = found[key]
                     entry[label] += 1
                     entry[2 + label] += uses
-        yield pd.DataFrame([(k, *v) for k, v in found.items()],
-                           columns=["key", "clean_docs", "toxic_docs", "clean_uses", "toxic_uses"])
+                if len(found) > HELD:
+                    yield hand_on()
+                    found.clear()
+        yield hand_on()
 
     counted = rows.mapInPandas(count, "key string, clean_docs long, toxic_docs long, clean_uses long, toxic_uses long")
     return counted.groupBy("key").agg(*[F.sum(c).alias(c) for c in counted.columns[1:]])
