@@ -68,7 +68,7 @@ def contiguous_cuts(sizes: list[int], shards: int) -> list[int]:
             return smallest_capacity(ends, first, last, shards)[1]
         before = cut(first, big, n_left) if left else []
         after = cut(big + 1, last, shards - 1 - n_left) if right else []
-        return before + [big + 1] + after
+        return before + [big + 1 if right else last] + after
 
     return cut(0, len(sizes), shards)
 
