@@ -4,7 +4,8 @@ Payloads are decoded with ``from_json`` and an explicit schema, never by
 inference.  A payload counts as a JSON object only when the whole text is one
 object: Spark's parser alone ignores text after the first value, so the text is
 parsed wrapped in ``[`` ``]`` (trailing garbage then fails the parse) and must
-hold exactly one element that closes with ``}``.  Single-quoted strings are
+hold exactly one element that closes with ``}``.  A text that itself closes the
+``[`` and goes on is found by parsing it as a member of an object.  Single-quoted strings are
 accepted, as Spark's JSON reader accepts them by default.
 """
 
@@ -26,6 +27,14 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _is_whole(text: Column, parsed: Column, ddl: str) -> Column:
+    """Whether ``parsed``, the text inside ``[`` ``]``, holds all of the text."""
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v struct<{ddl}>")["v"]
+    closes = text.rlike(r"\}[ \t\r\n]*\]")
+    return ((F.size(parsed) == 1) & F.get(parsed, 0).isNotNull() & text.rlike(r"\}[ \t\r\n]*\z")
+            & (~closes | member.isNotNull()))
+
+
 def json_object(text: Column, ddl: str) -> Column:
     """Parse ``text`` as one JSON object with the given struct DDL.
 
@@ -36,9 +45,7 @@ def json_object(text: Column, ddl: str) -> Column:
     its compact JSON text.
     """
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{ddl}>>")
-    first = F.get(wrapped, 0)
-    whole = (F.size(wrapped) == 1) & first.isNotNull() & text.rlike(r"\}[ \t\r\n]*\z")
-    return F.when(whole, first)
+    return F.when(_is_whole(text, wrapped, ddl), F.get(wrapped, 0))
 
 
 def with_json_object(df, text: Column, ddl: str, name: str):
@@ -51,9 +58,7 @@ def with_json_object(df, text: Column, ddl: str, name: str):
     staged = df.withColumn(tmp_text, text).withColumn(
         tmp_arr, F.from_json(F.concat(F.lit("["), F.col(tmp_text), F.lit("]")), f"array<struct<{ddl}>>"))
     arr, txt = F.col(tmp_arr), F.col(tmp_text)
-    first = F.get(arr, 0)
-    whole = (F.size(arr) == 1) & first.isNotNull() & txt.rlike(r"\}[ \t\r\n]*\z")
-    return staged.withColumn(name, F.when(whole, first)).drop(tmp_text, tmp_arr)
+    return staged.withColumn(name, F.when(_is_whole(txt, arr, ddl), F.get(arr, 0))).drop(tmp_text, tmp_arr)
 
 
 def summary_text(value: Column, field: str = SUMMARY_FIELD) -> Column:

@@ -133,13 +133,17 @@ def write_results_topic(messages: DataFrame, path: str) -> None:
 
 
 def report_from_results(results: DataFrame, statistic: str = "initials") -> DataFrame:
-    """Per window of one statistic, each item's share of the window total."""
+    """Per window of one statistic, each item's share of the window total.
+
+    A streaming publisher sends an item again whenever its count changes; the
+    message with the highest offset is the latest.
+    """
     from wordstream.functions.codecs import decode_window_result
     from wordstream.operators.report import share_of_total
     msgs = results.where(F.col("key").cast("string") == statistic).select(
-        decode_window_result(F.col("value").cast("string")).alias("m"))
-    rows = msgs.select(F.col("m.start").alias("report_window"), F.col("m.value").alias("item"),
-                       F.col("m.count").alias("n"))
+        decode_window_result(F.col("value").cast("string")).alias("m"), "offset")
+    rows = msgs.groupBy(F.col("m.start").alias("report_window"), F.col("m.value").alias("item")).agg(
+        F.max_by("m.count", "offset").alias("n"))
     shared = share_of_total(rows, "report_window", amount="n")
     return shared.select("report_window", "item", "n", "share", "share_label")
 

@@ -41,10 +41,14 @@ def start_result_publisher(records: DataFrame, checkpoint_dir: str, size: int =
     if servers:
         writer = writer.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
     else:
+        # Every task writes a topic partition of its own and numbers its rows below
+        # 2^33, so no two messages of any batches share partition and offset.
+        row = F.monotonically_increasing_id()
+
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-                         F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
-                         (F.lit(batch_id) * F.lit(1 << 32) + F.monotonically_increasing_id()).alias("offset"),
+                         F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+                         (F.lit(batch_id << 33) + row.bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
                          F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType")) \
                  .write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
         writer = writer.foreachBatch(handle)
