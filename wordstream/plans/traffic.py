@@ -121,25 +121,22 @@ def duplicate_payloads(spark: SparkSession, folder: str, seconds: float = 5) ->
     """Producer retries: a record repeating the key and payload of a lower offset
     of its topic partition within ``seconds``; reports the lowest such offset.
 
-    Records meet only candidates with the same key and payload hash in the
-    same or a neighbouring time bucket of ``seconds``, a band join that never
-    pairs records far apart in time.
+    Payloads are compared by a SHA-256 taken in the scan, so none is shuffled.
+    A record looks for the lowest offset in a time frame around it; frames are
+    taken within stretches of time, so a payload sent all week is spread over
+    many tasks, and records close to a stretch's edge are seen from both sides.
     """
-    recs = distinct_records(_records(spark, folder).select(*RECORD_KEY, "timestamp", "key", "value")) \
-        .where(F.col("value").isNotNull())
     width = int(max(1, round(seconds * 1_000_000)))
-    recs = recs.select("topic", "partition", "offset", "key", "value",
-                       F.unix_micros("timestamp").alias("us"),
-                       F.xxhash64("key", "value").alias("h"))
-    recs = recs.withColumn("b", F.floor(F.col("us") / F.lit(width)).cast("long"))
-    earlier = recs.select(F.col("topic"), F.col("partition"), F.col("h"),
-                          F.explode(F.array(F.col("b"), F.col("b") + 1, F.col("b") - 1)).alias("b"),
-                          F.col("offset").alias("o_offset"), F.col("key").alias("o_key"),
-                          F.col("value").alias("o_value"), F.col("us").alias("o_us"))
-    pairs = recs.join(earlier, ["topic", "partition", "h", "b"]).where(
-        (F.col("o_offset") < F.col("offset")) & F.col("o_key").eqNullSafe(F.col("key"))
-        & (F.col("o_value") == F.col("value")) & (F.abs(F.col("us") - F.col("o_us")) <= width))
-    return pairs.groupBy("topic", "partition", "offset").agg(F.min("o_offset").alias("original_offset"))
+    digest = F.unhex(F.sha2(F.concat(F.sha2("value", 256), F.coalesce(F.sha2("key", 256), F.lit(""))), 256))
+    recs = distinct_records(_records(spark, folder).where(F.col("value").isNotNull()).select(
+        *RECORD_KEY, F.unix_micros("timestamp").alias("us"), digest.alias("digest")))
+    stretch = lambda us: F.floor(us / F.lit(60 * width)).cast("long")
+    seen = recs.withColumn("own", stretch(F.col("us"))).withColumn("stretch", F.explode(F.array_distinct(F.array(
+        stretch(F.col("us") - width), stretch(F.col("us")), stretch(F.col("us") + width)))))
+    near = Window.partitionBy("topic", "partition", "digest", "stretch").orderBy("us").rangeBetween(-width, width)
+    found = seen.withColumn("original_offset", F.min("offset").over(near))
+    return found.where((F.col("stretch") == F.col("own")) & (F.col("original_offset") < F.col("offset"))) \
+                .select(*RECORD_KEY, "original_offset")
 
 
 def traffic_forecast(spark: SparkSession, folder: str, history_hours: int = 24, days: int = 7) -> DataFrame:
