@@ -35,7 +35,7 @@ def test_previous_and_running_values_match_brute_force(spark):
 def test_gap_sessions_match_brute_force(spark):
     rows = [(k, o * 1_000_000, f"{k}{o}") for k, o, _ in _rows(seed=3)]
     df = spark.createDataFrame(rows, "k string, us bigint, tie string").withColumn("ts", F.timestamp_micros("us"))
-    got = {r.tie: r.session_first for r in gap_sessions(df, ["k"], "ts", 30, "tie", bucket_seconds=100).collect()}
+    got = {r.tie: r.session_first for r in gap_sessions(df, ["k"], "ts", 30, "tie").collect()}
     for key in {r[0] for r in rows}:
         seq = sorted((us, tie) for k, us, tie in rows if k == key)
         first, last = None, None

@@ -8,10 +8,12 @@ from tests.conftest import records_frame, utc
 from wordstream.operators.counts import windowed_statistics
 from wordstream.operators.tokens import record_tokens
 from wordstream.plans.lines import line_statistics
+from wordstream.session import store_once
 from wordstream.sources.lines import stream_lines
 from wordstream.sources.tables import LINE_SCHEMA, RECORD_SCHEMA, stream_parquet
 from wordstream.streaming.line_stats import read_line_stats, start_line_stats
 from wordstream.streaming.outbox import read_outbox, start_outbox
+from wordstream.streaming.raw_table import read_raw, start_raw_landing, stream_raw
 from wordstream.streaming.text_stats import read_text_stats, start_text_stats
 
 
@@ -25,6 +27,12 @@ def _land(df, folder, name):
     os.utime(target, (stamp, stamp))
 
 
+def _landed(spark, records, run):
+    """The stream's records, once each, as a stream over the raw table in ``run``."""
+    start_raw_landing(records, os.path.join(run, "raw"), os.path.join(run, "landing"), available_now=True).wait()
+    return stream_raw(spark, os.path.join(run, "raw"))
+
+
 def _late_batches(spark, folder):
     for i, sec in enumerate([1, 45, 46, 2, 59]):
         _land(records_frame(spark, [(utc(2024, 1, 1, 0, 0, sec), '{"resumo":"x"}', "user", 0, i)]),
@@ -55,7 +63,7 @@ def test_stream_equals_batch_and_restart_keeps_counts(spark, data_dir):
     path = os.path.join(data_dir, "sf0.001", "topic_records.parquet")
     run = tempfile.mkdtemp(prefix="run-stats-", dir="/tmp")
     for _ in range(2):
-        records = stream_parquet(spark, path, RECORD_SCHEMA)
+        records = _landed(spark, stream_parquet(spark, path, RECORD_SCHEMA), run)
         start_text_stats(records, os.path.join(run, "out"), os.path.join(run, "ck"), available_now=True).wait()
     streamed = read_text_stats(spark, os.path.join(run, "out"))
     batch = windowed_statistics(record_tokens(spark.read.schema(RECORD_SCHEMA).parquet(path)), 3600)
@@ -91,7 +99,7 @@ def test_outbox_restart_sends_no_mail_twice(spark):
 
     def run_once():
         records = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(land)
-        start_outbox(records, os.path.join(run, "outbox"), os.path.join(run, "q"), os.path.join(run, "ck"),
+        start_outbox(_landed(spark, records, run), os.path.join(run, "outbox"), os.path.join(run, "q"), os.path.join(run, "ck"),
                      available_now=True).wait()
 
     _land(records_frame(spark, first), land, "a")
@@ -101,7 +109,32 @@ def test_outbox_restart_sends_no_mail_twice(spark):
     mails = read_outbox(spark, os.path.join(run, "outbox")).orderBy("offset").collect()
     assert [(m.offset, m.recipient) for m in mails] == [(0, "ana@example.com"), (2, "bo@example.com")]
     assert mails[1].text.startswith("Ola , você")
-    assert spark.read.parquet(os.path.join(run, "q")).count() == 1
+    assert [bytes(r.value) for r in spark.read.parquet(os.path.join(run, "q")).collect()] == [b"not json"]
+
+
+def test_redelivered_records_land_and_count_once_across_restarts(spark):
+    land = tempfile.mkdtemp(prefix="land-again-", dir="/tmp")
+    run = tempfile.mkdtemp(prefix="run-again-", dir="/tmp")
+    far = 5 << 20  # in another range of offsets
+    rows = [(utc(2024, 1, 1, 0, 0, 1), '{"resumo":"a b"}', "chat", 0, 1), (utc(2024, 1, 1, 0, 0, 2), '{"resumo":"a"}', "chat", 0, far),
+            (utc(2024, 1, 1, 0, 0, 3), '{"resumo":"a"}', "chat", 1, 1), (utc(2023, 1, 1), '{"resumo":"late"}', "chat", 1, 2)]
+    for name, batch in {"a": rows[:2], "b": [rows[0], rows[2], rows[2]], "c": [rows[1], rows[3], rows[2]]}.items():
+        _land(records_frame(spark, batch), land, name)
+        records = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(land)
+        start_text_stats(_landed(spark, records, run), os.path.join(run, "out"), os.path.join(run, "ck"), size=60,
+                         statistics=["words"], available_now=True).wait()
+    assert sorted((r.partition, r.offset) for r in read_raw(spark, os.path.join(run, "raw")).collect()) == [
+        (0, 1), (0, far), (1, 1), (1, 2)]
+    counts = read_text_stats(spark, os.path.join(run, "out"), ["words"]).collect()
+    assert {(r.value, r.n) for r in counts} == {("a", 3), ("b", 1), ("late", 1)}
+
+
+def test_a_batch_run_again_writes_no_files(spark, tmp_path):
+    target = f"{tmp_path}/batch=0"
+    store_once(spark.range(3), target)
+    before = sorted(os.listdir(target))
+    store_once(spark.range(5), target)
+    assert sorted(os.listdir(target)) == before and os.listdir(tmp_path) == ["batch=0"]
 
 
 def test_change_feed_stream_equals_batch(spark, data_dir):
@@ -127,7 +160,7 @@ def test_result_publisher_messages_decode_to_batch_counts(spark, data_dir):
     from wordstream.streaming.results import start_result_publisher
     path = os.path.join(data_dir, "sf0.001", "topic_records.parquet")
     run = tempfile.mkdtemp(prefix="run-results-", dir="/tmp")
-    start_result_publisher(stream_parquet(spark, path, RECORD_SCHEMA), os.path.join(run, "ck"),
+    start_result_publisher(_landed(spark, stream_parquet(spark, path, RECORD_SCHEMA), run), os.path.join(run, "ck"),
                            out_dir=os.path.join(run, "topic"), available_now=True).wait()
     msgs = spark.read.parquet(os.path.join(run, "topic")).select(
         F.col("key").cast("string").alias("statistic"),

@@ -14,22 +14,26 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
     Rows that share a record key are whole copies, so de-duplicating on every
     column is the same as on the key, and keeps the aggregate hash-based (no
-    sort) with copies combined on the map side before the one shuffle.  On a
-    stream the state holds one entry per record seen.
+    sort) with copies combined on the map side before the one shuffle.  Not for
+    streams, whose state would keep every record: they read the raw table.
     """
     return records.dropDuplicates()
 
 
+def with_summary(records: DataFrame, field: str = SUMMARY_FIELD) -> DataFrame:
+    """Every row reduced to (record key, timestamp, summary)."""
+    parsed = with_json_object(records.select(*RECORD_KEY, "timestamp", "value"),
+                              payload_text(F.col("value")), f"`{field}`: string", "obj")
+    return parsed.select(*RECORD_KEY, "timestamp", F.col("obj")[field].alias("summary"))
+
+
 def summarized(records: DataFrame, field: str = SUMMARY_FIELD) -> DataFrame:
     """Distinct records reduced to (record key, timestamp, summary).
 
     The payload is parsed before the de-duplicating shuffle, so the shuffle
     carries the summary text instead of the raw payload bytes.
     """
-    parsed = with_json_object(records.select(*RECORD_KEY, "timestamp", "value"),
-                              payload_text(F.col("value")), f"`{field}`: string", "obj")
-    slim = parsed.select(*RECORD_KEY, "timestamp", F.col("obj")[field].alias("summary"))
-    return distinct_records(slim)
+    return distinct_records(with_summary(records, field))
 
 
 def extract_summaries(records: DataFrame, field: str = SUMMARY_FIELD) -> DataFrame:

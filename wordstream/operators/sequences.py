@@ -55,37 +55,50 @@ def with_running_max_before(df: DataFrame, keys, order: str, value: str, width:
     return rows.withColumn(name, best).drop(b, "__inside", "__earlier")
 
 
-def gap_sessions(df: DataFrame, keys, ts: str, gap_seconds: float, tie: str,
-                 bucket_seconds: int = 3600) -> DataFrame:
-    """Label each row with its session: rows of a key, sorted by (ts, tie), stay
-    in one session while each is at most ``gap_seconds`` after the one before.
+def _linked_buckets(df: DataFrame, keys: list[str], ts: str, gap_seconds: float, *aggs: Column):
+    """Rows with their time bucket, and the buckets of each key with their session.
+
+    Buckets are as wide as the gap, so rows in one bucket always belong
+    together, and only its first and last time decide whether the next bucket
+    goes on with the session.  A key has one row per bucket here, however many
+    rows it has.
+    """
+    gap_us = int(round(gap_seconds * 1_000_000))
+    rows = df.withColumn("__us", F.unix_micros(F.col(ts))).withColumn("__bucket", _bucket(F.col("__us"), max(gap_us, 1)))
+    buckets = rows.groupBy(*keys, "__bucket").agg(F.min("__us").alias("__start"), F.max("__us").alias("__end"), *aggs)
+    chain = Window.partitionBy(*keys).orderBy("__bucket")
+    opens = F.coalesce(F.col("__start") - F.lag("__end").over(chain) > gap_us, F.lit(True))
+    buckets = buckets.withColumn("__opens", opens.cast("int"))
+    return rows, buckets.withColumn("__session", F.sum("__opens").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def session_spans(df: DataFrame, keys, ts: str, gap_seconds: float) -> DataFrame:
+    """Sessions of each key: rows, sorted by ``ts``, stay in one session while
+    each is at most ``gap_seconds`` after the one before.
+
+    Returns ``*keys, session_start, session_end, records``.
+    """
+    keys = list(keys)
+    _, buckets = _linked_buckets(df, keys, ts, gap_seconds, F.count(F.lit(1)).alias("__n"))
+    return buckets.groupBy(*keys, "__session").agg(
+        F.timestamp_micros(F.min("__start")).alias("session_start"),
+        F.timestamp_micros(F.max("__end")).alias("session_end"), F.sum("__n").alias("records")).drop("__session")
+
+
+def gap_sessions(df: DataFrame, keys, ts: str, gap_seconds: float, tie: str) -> DataFrame:
+    """Label each row with its session, as :func:`session_spans` cuts them.
 
     Adds ``session_start`` (time of the session's first row) and
-    ``session_first`` (``tie`` of that row).  Sessions are first cut inside
-    time buckets, then joined across bucket edges on a table with one row per
-    bucket session, so no key's rows meet in one task.
+    ``session_first`` (``tie`` of that row, the smallest of equal times).
     """
     keys = list(keys)
-    gap_us = int(round(gap_seconds * 1_000_000))
-    b = "__bucket"
-    rows = df.withColumn("__us", F.unix_micros(F.col(ts))) \
-             .withColumn(b, F.floor(F.col("__us") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
-    inside = Window.partitionBy(*keys, b).orderBy("__us", tie)
-    rows = rows.withColumn("__new", (F.lag("__us").over(inside).isNull()
-                                     | ((F.col("__us") - F.lag("__us").over(inside)) > gap_us)).cast("int"))
-    rows = rows.withColumn("__local", F.sum("__new").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    local = rows.groupBy(*keys, b, "__local").agg(
-        F.min("__us").alias("__start"), F.max("__us").alias("__end"),
-        F.min_by(F.col(tie), F.struct("__us", tie)).alias("__first"))
-    chain = Window.partitionBy(*keys).orderBy("__start", "__first")
-    local = local.withColumn("__gnew", (F.lag("__end").over(chain).isNull()
-                                        | ((F.col("__start") - F.lag("__end").over(chain)) > gap_us)).cast("int"))
-    local = local.withColumn("__gid", F.sum("__gnew").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
-    heads = local.where(F.col("__gnew") == 1).select(
-        *keys, "__gid", F.timestamp_micros("__start").alias("session_start"),
-        F.col("__first").alias("session_first"))
-    local = local.join(heads, [*keys, "__gid"]).select(*keys, b, "__local", "session_start", "session_first")
-    return rows.join(local, [*keys, b, "__local"]).drop("__us", b, "__new", "__local")
+    rows, buckets = _linked_buckets(df, keys, ts, gap_seconds,
+                                    F.min(F.struct(F.col("__us"), F.col(tie).alias("tie"))).alias("__first"))
+    first = F.min("__first").over(Window.partitionBy(*keys, "__session"))
+    heads = buckets.withColumn("__head", first).select(
+        *keys, "__bucket", F.timestamp_micros("__head.__us").alias("session_start"),
+        F.col("__head.tie").alias("session_first"))
+    return rows.join(heads, [*keys, "__bucket"]).drop("__us", "__bucket")
 
 
 def top_k_per_group(df: DataFrame, groups, order, k: int, rank: str = "rank", salt_buckets: int = 16,

@@ -19,7 +19,7 @@ from wordstream.sources.tables import table_path
 from wordstream.sources.topics import stream_topics
 from wordstream.streaming.line_stats import read_line_stats, start_line_stats
 from wordstream.streaming.outbox import read_outbox, start_outbox
-from wordstream.streaming.raw_table import read_raw, start_raw_landing
+from wordstream.streaming.raw_table import read_raw, start_raw_landing, stream_raw
 from wordstream.streaming.text_stats import read_text_stats, start_text_stats
 
 
@@ -27,11 +27,18 @@ def _run_dir(spark: SparkSession, job: str) -> str:
     return job_dir(spark, "runs", f"{job}-{uuid.uuid4().hex}")
 
 
+def _land(spark: SparkSession, folder: str, run: str, topics=None) -> str:
+    """Land the records of ``topics`` once each; the raw table's folder."""
+    raw = os.path.join(run, "raw")
+    records = stream_topics(spark, table_path(folder, "topic_records"), topics)
+    start_raw_landing(records, raw, os.path.join(run, "landing"), available_now=True).wait()
+    return raw
+
+
 def text_stats_job(spark: SparkSession, folder: str, seconds: int = 3600, topics=None) -> DataFrame:
-    """Run the windowed statistics job over the record table; its result tables."""
+    """Land the record table and run the windowed statistics job over it; its result tables."""
     run = _run_dir(spark, "text_stats")
-    records = stream_topics(spark, table_path(folder, "topic_records"), topics)
-    start_text_stats(records, os.path.join(run, "out"), os.path.join(run, "checkpoints"), seconds,
+    start_text_stats(stream_raw(spark, _land(spark, folder, run, topics)), os.path.join(run, "out"), os.path.join(run, "checkpoints"), seconds,
                      available_now=True).wait()
     out = read_text_stats(spark, os.path.join(run, "out"))
     return out.select("statistic", "window_start", "window_end", "value", "n")
@@ -49,8 +56,7 @@ def line_stats_job(spark: SparkSession, folder: str, seconds: int = 10, show_pre
 def mail_outbox(spark: SparkSession, folder: str, sender: str = "noreply@example.com") -> DataFrame:
     """Run the outbox job over topic ``user``; the mails it wrote."""
     run = _run_dir(spark, "outbox")
-    records = stream_topics(spark, table_path(folder, "topic_records"), ["user"])
-    start_outbox(records, os.path.join(run, "outbox"), os.path.join(run, "quarantine"),
+    start_outbox(stream_raw(spark, _land(spark, folder, run, ["user"])), os.path.join(run, "outbox"), os.path.join(run, "quarantine"),
                  os.path.join(run, "checkpoint"), sender, available_now=True).wait()
     return read_outbox(spark, os.path.join(run, "outbox")).select(
         "partition", "offset", "sender", "recipient", "subject", "text")
@@ -58,8 +64,4 @@ def mail_outbox(spark: SparkSession, folder: str, sender: str = "noreply@example
 
 def dedupe_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Land every record of the record table once in a raw table; the raw table."""
-    run = _run_dir(spark, "raw")
-    records = stream_topics(spark, table_path(folder, "topic_records"))
-    start_raw_landing(records, os.path.join(run, "raw"), os.path.join(run, "checkpoint"),
-                      available_now=True).wait()
-    return read_raw(spark, os.path.join(run, "raw"))
+    return read_raw(spark, _land(spark, folder, _run_dir(spark, "raw")))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wordstream.operators.counts import newest_first, windowed_counts, windowed_statistics
 from wordstream.operators.records import decode_payloads, extract_summaries as summaries_of
-from wordstream.operators.records import quarantine_malformed
-from wordstream.operators.tokens import record_tokens, token_stream as tokens_of
+from wordstream.operators.records import distinct_records, quarantine_malformed, with_summary
+from wordstream.operators.tokens import explode_tokens, record_tokens, token_stream as tokens_of
+from wordstream.plans.traffic import late_flags
 from wordstream.sources.tables import table_path
-from wordstream.sources.topics import read_topics
+from wordstream.sources.topics import RECORD_KEY, read_topics
 
 
 def _records(spark: SparkSession, folder: str, topics=None) -> DataFrame:
@@ -83,13 +84,23 @@ def word_length_histogram(spark: SparkSession, folder: str, topics=None) -> Data
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _on_time_tokens(spark, folder, seconds):
-    """Tokens of records that are not late by more than ``seconds``."""
-    from wordstream.plans.traffic import late_flags
-    from wordstream.operators.tokens import explode_tokens
-    from wordstream.operators.records import summarized
-    recs = late_flags(summarized(_records(spark, folder)), seconds)
-    return recs, explode_tokens(recs.where(~F.col("late")), keep=["timestamp"])
+def _on_time_counts(spark, folder, seconds):
+    """Windowed word counts of the records that are not late by more than ``seconds``.
+
+    Late records are found on key and time alone.  They leave before copies are
+    dropped, so the texts are shuffled once for both.
+    """
+    records = _records(spark, folder)
+    late = late_flags(records.select(*RECORD_KEY, "timestamp"), seconds).where("late").select(*RECORD_KEY)
+    on_time = distinct_records(with_summary(records).join(late, RECORD_KEY, "left_anti"))
+    return windowed_counts(explode_tokens(on_time, keep=["timestamp"]), "words", seconds, value_name="token")
+
+
+def _closed(spark, folder, counts, seconds):
+    """Rows of the windows that end at or before the largest record time minus ``seconds``."""
+    top = _records(spark, folder).agg(F.max("timestamp").alias("__top"))
+    closed = F.col("window_end") <= F.col("__top") - F.expr(f"INTERVAL {int(seconds)} SECONDS")
+    return counts.crossJoin(F.broadcast(top)).where(closed).drop("__top")
 
 
 def late_data_update_mode(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
@@ -98,19 +109,37 @@ def late_data_update_mode(spark: SparkSession, folder: str, seconds: int = 3600)
     A record is late when it trails the largest time among lower offsets of
     its topic partition by more than ``seconds``; late records count nothing.
     """
-    _, tokens = _on_time_tokens(spark, folder, seconds)
-    return windowed_counts(tokens, "words", seconds, value_name="token")
+    return _on_time_counts(spark, folder, seconds)
 
 
 def closed_window_counts(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
     """Word counts of the windows a watermark of ``seconds`` has closed at the
     end of the input: window_end at most the largest record time minus ``seconds``."""
-    recs, tokens = _on_time_tokens(spark, folder, seconds)
-    horizon = recs.agg(F.max("timestamp").alias("__top"))
-    counts = windowed_counts(tokens, "words", seconds, value_name="token")
-    closed = counts.crossJoin(F.broadcast(horizon)).where(
-        F.col("window_end") <= F.col("__top") - F.expr(f"INTERVAL {int(seconds)} SECONDS"))
-    return closed.drop("__top")
+    return _closed(spark, folder, _on_time_counts(spark, folder, seconds), seconds)
+
+
+def late_window_corrections(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """What late records change in the counts already emitted for closed windows.
+
+    One row per closed window and token whose final count is above the emitted
+    one.  Only the late records' own tokens are looked up among the emitted
+    counts, and no other row can differ.
+    """
+    records = _records(spark, folder)
+    late = late_flags(records.select(*RECORD_KEY, "timestamp"), seconds).where("late").select(*RECORD_KEY)
+    missed = distinct_records(with_summary(records).join(late, RECORD_KEY, "left_semi"))
+    missed = windowed_counts(explode_tokens(missed, keep=["timestamp"]), "words", seconds, value_name="token")
+    emitted = _on_time_counts(spark, folder, seconds).select("window_start", "token", F.col("n").alias("n_emitted"))
+    both = _closed(spark, folder, missed, seconds).join(emitted, ["window_start", "token"], "left")
+    n_emitted = F.coalesce("n_emitted", F.lit(0).cast("long"))
+    return both.select("window_start", "window_end", "token", n_emitted.alias("n_emitted"),
+                       (n_emitted + F.col("n")).alias("n_final"))
+
+
+def apply_corrections(emitted: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Emitted window counts with corrections put in; doing it again changes nothing."""
+    fixed = corrections.select("window_start", "window_end", "token", F.col("n_final").alias("n"))
+    return emitted.join(fixed, ["window_start", "token"], "left_anti").select(*fixed.columns).unionByName(fixed)
 
 
 def publish_window_results(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:

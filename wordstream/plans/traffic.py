@@ -10,7 +10,7 @@ from wordstream.functions.codecs import payload_text, with_json_object
 from wordstream.functions.text import split_tokens
 from wordstream.functions.windows import bucket_start, time_window
 from wordstream.operators.records import distinct_records, summarized
-from wordstream.operators.sequences import gap_sessions, with_previous, with_running_max_before
+from wordstream.operators.sequences import session_spans, with_previous, with_running_max_before
 from wordstream.sources.tables import table_path
 from wordstream.sources.topics import RECORD_KEY, read_topics
 
@@ -94,13 +94,8 @@ def producer_sessions(spark: SparkSession, folder: str, gap_seconds: int = 600)
     """Bursts of records per producer key, split at idle gaps over ``gap_seconds``."""
     recs = distinct_records(_records(spark, folder).select(*RECORD_KEY, "timestamp", "key")) \
         .where(F.col("key").isNotNull()) \
-        .select(F.col("key").cast("string").alias("key_text"), "timestamp",
-                F.concat_ws("/", "topic", F.col("partition").cast("string"),
-                            F.col("offset").cast("string")).alias("record_id"))
-    labelled = gap_sessions(recs, ["key_text"], "timestamp", gap_seconds, "record_id",
-                            bucket_seconds=max(3600, int(gap_seconds)))
-    return labelled.groupBy("key_text", "session_start").agg(
-        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("records"))
+        .select(F.col("key").cast("string").alias("key_text"), "timestamp")
+    return session_spans(recs, ["key_text"], "timestamp", gap_seconds)
 
 
 def hot_key_share(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

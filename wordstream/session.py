@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,11 +58,39 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), *parts)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as Hadoop objects."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of folder ``path`` on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder, fs = _hadoop_path(spark, path)
     if not fs.exists(folder):
         return []
     return [status.getPath().getName() for status in fs.listStatus(folder)]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, on any Hadoop file system."""
+    target, fs = _hadoop_path(spark, path)
+    return fs.exists(target)
+
+
+def store_once(df: DataFrame, path: str, partition_by=()) -> None:
+    """Write ``df`` as the folder ``path``, unless that folder is there already.
+
+    The rows are written to a hidden folder next to it, which then takes the
+    name ``path``.  So the folder appears whole or not at all, and a batch that
+    is run again after a crash adds no files: neither readers of the parent
+    folder nor streams over it see a row twice.
+    """
+    spark = df.sparkSession
+    target, fs = _hadoop_path(spark, path)
+    if fs.exists(target):
+        return
+    attempt = os.path.join(os.path.dirname(path), f"_attempt-{uuid.uuid4().hex}")
+    df.write.partitionBy(*partition_by).parquet(attempt)
+    if not fs.rename(_hadoop_path(spark, attempt)[0], target):
+        raise RuntimeError(f"could not move {attempt} to {path}")

@@ -22,8 +22,11 @@ COUNT_SCHEMA = "statistic string, batch_start timestamp, key string, n bigint"
 
 
 def print_preview(counts: DataFrame, k: int = 10) -> None:
-    """Print each statistic and batch's first ``k`` rows with the batch time."""
-    rows = preview(counts, k).orderBy("statistic", "batch_start", "rank").collect()
+    """Print each statistic and batch's first ``k`` rows with the batch time.
+
+    Rows come one partition at a time, so a backlog never fills the driver.
+    """
+    rows = preview(counts, k).orderBy("statistic", "batch_start", "rank").toLocalIterator()
     current = None
     for row in rows:
         if (row.statistic, row.batch_start) != current:

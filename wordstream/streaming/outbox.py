@@ -1,10 +1,10 @@
 """Mail outbox: consume topic ``user`` and write one confirmation per record.
 
-The job reads the topic at its own position (its own checkpoint, like a
-consumer group of its own), drops re-delivered copies of a record, and per
-micro-batch writes the mails and the corrupt payloads to folders named by
-the batch id.  A retried batch replaces its own folders, so a restart never
-sends a mail twice.
+The job reads the raw table, which holds each record once, at its own position
+(its own checkpoint, like a consumer group of its own).  Per micro-batch it
+writes the mails and the corrupt records, payload included, to folders named by
+the batch id.  A retried batch leaves finished folders as they are, so a restart
+never sends a mail twice.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ import os
 from pyspark.sql import DataFrame
 
 from wordstream.operators import notifications as mail
-from wordstream.operators.records import distinct_records
+from wordstream.session import store_once
 from wordstream.streaming.runner import QueryGroup, trigger_options
 
+QUARANTINE = ["partition", "offset", "timestamp", "value"]
 OUTBOX_SCHEMA = ("partition int, offset bigint, timestamp timestamp, sender string, recipient string, "
                  "subject string, text string")
 
@@ -25,14 +26,12 @@ def start_outbox(records: DataFrame, outbox_dir: str, quarantine_dir: str, check
                  sender: str = mail.DEFAULT_SENDER, available_now: bool = False,
                  interval_seconds: float | None = None) -> QueryGroup:
     """Start the outbox job over a stream of topic ``user`` records."""
-    users = mail.decode_user_records(distinct_records(records.where("topic = 'user'")))
+    users = mail.decode_user_records(records.where("topic = 'user'"), keep=["value"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        mail.build_mails(batch, sender).write.mode("overwrite") \
-            .parquet(os.path.join(outbox_dir, f"batch={batch_id}"))
-        batch.where("corrupt").select("partition", "offset", "timestamp").write.mode("overwrite") \
-            .parquet(os.path.join(quarantine_dir, f"batch={batch_id}"))
+        store_once(mail.build_mails(batch, sender), os.path.join(outbox_dir, f"batch={batch_id}"))
+        store_once(batch.where("corrupt").select(*QUARANTINE), os.path.join(quarantine_dir, f"batch={batch_id}"))
         batch.unpersist()
 
     group = QueryGroup(records.sparkSession)

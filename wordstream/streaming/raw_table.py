@@ -1,61 +1,83 @@
 """Landing broker records in a raw table, each record once.
 
 A re-delivered batch repeats rows with the same (topic, partition, offset).
-Instead of keeping every key seen in streaming state, each micro-batch is
-de-duplicated in itself and then anti-joined with the rows already landed
-from the same topic partitions at or above the batch's lowest offset (a scan
-that Parquet statistics narrow to recent files).  The table is the state, so
-memory stays bounded; a batch lands in a folder named by its id, which a
-retry overwrites, and the anti-join ignores that folder.
+The table itself is the memory of what was seen: a micro-batch is
+de-duplicated in itself and anti-joined with the rows landed before.  Rows lie
+in folders by topic partition and range of offsets, and only the folders that
+the batch has offsets in are read, so the look-up stays as small as the batch
+while the table grows.
+
+Counting and mail jobs stream from this table (:func:`stream_raw`) and need no
+memory of records of their own.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordstream.session import list_names
+from wordstream.session import exists, list_names, store_once
 from wordstream.sources.tables import RECORD_SCHEMA
 from wordstream.sources.topics import RECORD_KEY
 from wordstream.streaming.runner import QueryGroup, trigger_options
 
+# Offsets of a topic partition that share a folder.
+OFFSET_RANGE = 1 << 20
+FOLDERS = ["log", "offsets"]
+
+
+def _with_folders(records: DataFrame) -> DataFrame:
+    return records.withColumn("log", F.concat_ws("-", "topic", "partition")) \
+                  .withColumn("offsets", F.floor(F.col("offset") / OFFSET_RANGE).cast("long"))
+
+
+def landed_keys(batch: DataFrame, raw_dir: str) -> DataFrame | None:
+    """Keys of the landed rows in the folders that ``batch`` has offsets in.
 
-def _landed(spark, raw_dir: str, exclude_batch: int) -> DataFrame | None:
-    folders = [n for n in list_names(spark, raw_dir) if n.startswith("batch=") and n != f"batch={exclude_batch}"]
-    if not folders:
+    The list of folders holds one entry per million offsets of the batch.
+    """
+    spark = batch.sparkSession
+    if not any(name.startswith("batch=") for name in list_names(spark, raw_dir)):
         return None
-    return spark.read.schema(RECORD_SCHEMA).parquet(*[os.path.join(raw_dir, n) for n in folders])
+    ranges = _with_folders(batch.select(*RECORD_KEY)).groupBy("log").agg(F.collect_set("offsets").alias("offsets"))
+    touched = [(F.col("log") == row.log) & F.col("offsets").isin(row.offsets) for row in ranges.collect()]
+    rows = spark.read.schema(f"{RECORD_SCHEMA}, batch bigint, log string, offsets bigint").parquet(raw_dir)
+    return rows.where(reduce(lambda a, b: a | b, touched, F.lit(False))).select(*RECORD_KEY)
 
 
 def new_records(batch: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """Rows of ``batch`` whose record key is in neither the batch before nor ``landed``."""
+    """Rows of ``batch``, each record once, whose key is not among ``landed``."""
     fresh = batch.dropDuplicates(RECORD_KEY)
-    if landed is None:
-        return fresh
-    low = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("__low"))
-    seen = landed.select(*RECORD_KEY).join(F.broadcast(low), ["topic", "partition"]) \
-                 .where(F.col("offset") >= F.col("__low")).select(*RECORD_KEY)
-    return fresh.join(seen, RECORD_KEY, "left_anti")
+    return fresh if landed is None else fresh.join(landed, RECORD_KEY, "left_anti")
 
 
 def start_raw_landing(records: DataFrame, raw_dir: str, checkpoint_dir: str, available_now: bool = False,
                       interval_seconds: float | None = None) -> QueryGroup:
     """Append each new record of the stream to the raw table at ``raw_dir``."""
-    spark = records.sparkSession
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = new_records(batch, _landed(spark, raw_dir, batch_id))
-        out.write.mode("overwrite").parquet(os.path.join(raw_dir, f"batch={batch_id}"))
+        target = os.path.join(raw_dir, f"batch={batch_id}")
+        if not exists(batch.sparkSession, target):
+            rows = _with_folders(new_records(batch, landed_keys(batch, raw_dir)))
+            store_once(rows.repartition(*FOLDERS), target, FOLDERS)
 
-    group = QueryGroup(spark)
+    group = QueryGroup(records.sparkSession)
     group.add(records.writeStream.queryName("raw_landing").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(handle).trigger(**trigger_options(available_now, interval_seconds)).start())
     return group
 
 
-def read_raw(spark, raw_dir: str) -> DataFrame:
+def _reader(reader):
+    return reader.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
+
+
+def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The raw table: one row per record, the seven broker columns."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(raw_dir).select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+    return _reader(spark.read).parquet(raw_dir)
+
+
+def stream_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw table as a stream of records, each of them once."""
+    return _reader(spark.readStream).parquet(raw_dir)

@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from wordstream.functions.codecs import encode_window_result
 from wordstream.functions.windows import seconds as duration
 from wordstream.operators.counts import windowed_statistics
-from wordstream.operators.tokens import record_tokens
+from wordstream.operators.records import with_summary
+from wordstream.operators.tokens import explode_tokens
 from wordstream.streaming.runner import QueryGroup, trigger_options
 
 
 def result_messages(records: DataFrame, size: int = 3600) -> DataFrame:
-    """Windowed statistics of a record stream as (key, value) message pairs."""
-    tokens = record_tokens(records).withWatermark("timestamp", duration(size))
+    """Windowed statistics of a record stream as (key, value) message pairs.
+
+    The stream holds each record once, as the raw table does.
+    """
+    tokens = explode_tokens(with_summary(records), keep=["timestamp"]).withWatermark("timestamp", duration(size))
     stats = windowed_statistics(tokens, size)
     return stats.select(F.col("statistic").alias("key"),
                         encode_window_result(F.col("window_start"), F.col("window_end"),

@@ -1,7 +1,8 @@
 """The windowed statistics job over broker records.
 
-Reads records with the broker schema, decodes the payload with an explicit
-one-field schema, and keeps word, initial and length counts per event-time
+Reads records from a stream that holds each of them once (the raw table that
+``streaming/raw_table.py`` lands), so state holds counts and no texts.  Decodes
+the payload with an explicit one-field schema, and keeps word, initial and length counts per event-time
 window as three separately named streaming queries with one checkpoint
 each.  In complete mode every trigger rewrites each statistic's whole result
 table; late rows are still counted and no state is evicted, so for a job
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wordstream.functions.windows import seconds as duration
 from wordstream.operators.counts import STATISTICS, windowed_counts
-from wordstream.operators.tokens import record_tokens
+from wordstream.operators.records import with_summary
+from wordstream.operators.tokens import explode_tokens
 from wordstream.streaming.runner import QueryGroup, overwrite_table, trigger_options
 
 RESULT_SCHEMA = "window_start timestamp, window_end timestamp, value string, n bigint"
@@ -25,7 +27,7 @@ RESULT_SCHEMA = "window_start timestamp, window_end timestamp, value string, n b
 
 def statistic_stream(records: DataFrame, statistic: str, size: int = 3600) -> DataFrame:
     """Windowed counts of one statistic over a record stream (value as text)."""
-    tokens = record_tokens(records).withWatermark("timestamp", duration(size))
+    tokens = explode_tokens(with_summary(records), keep=["timestamp"]).withWatermark("timestamp", duration(size))
     return windowed_counts(tokens, statistic, size, value_name="value")
 
 
