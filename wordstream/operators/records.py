@@ -68,3 +68,17 @@ def quarantine_malformed(records: DataFrame, field: str = SUMMARY_FIELD) -> Data
                            quarantine_reason(F.col("value"), F.col("obj"), field).alias("reason"),
                            payload_text(F.col("value")).alias("payload"))
     return tagged.where(F.col("reason").isNotNull())
+
+
+def repaired_summaries(quarantine: DataFrame, field: str = SUMMARY_FIELD) -> DataFrame:
+    """Quarantined records with the ``summary`` that a plain fault hid, else NULL.
+
+    Two faults are mended: text after a complete object, or after an array that
+    holds just one, and a member name in another letter case.  The object must
+    have exactly one such member that is not null.
+    """
+    member = "map<string,string>"
+    several = F.from_json("payload", f"array<{member}>")
+    found = F.coalesce(F.from_json("payload", member), F.when(F.size(several) == 1, F.get(several, 0)))
+    named = F.filter(F.map_entries(found), lambda e: (F.lower(e["key"]) == field.lower()) & e["value"].isNotNull())
+    return quarantine.withColumn("summary", F.when(F.size(named) == 1, F.get(named, 0)["value"]))

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from wordstream.functions.blank import is_blank, strip_white_space
 from wordstream.operators.sequences import dense_ids, with_previous
-from wordstream.session import list_names
+from wordstream.session import exists, list_names, store_once
 
 FIELDS = ["nome", "email", "resumo"]
 RECORD_COLUMNS = ["id", *FIELDS]
+APPENDED_SCHEMA = "id bigint, request_id bigint, nome string, email string, resumo string"
 # Width, in change_seq units, of the buckets used to walk an id's changes.
 CHANGE_BUCKET = 1 << 20
 
@@ -117,17 +118,44 @@ def delete_by_text(registry: DataFrame, targets: DataFrame) -> DataFrame:
     return registry.join(named, "id", "left_anti")
 
 
+def number_signups(registry: DataFrame, signups: DataFrame, order=("received_at", "request_id")) -> DataFrame:
+    """Sign-ups as registry records, with ids following the largest id, in ``order``."""
+    top = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__m"))
+    numbered = dense_ids(signups.crossJoin(F.broadcast(top)), [F.col(c) for c in order],
+                         start=F.col("__m"), name="id")
+    return numbered.select("id", "request_id", *FIELDS)
+
+
 def append(registry: DataFrame, signups: DataFrame, order=("received_at", "request_id")) -> DataFrame:
     """Append sign-ups with ids following the largest id, in ``order``.
 
     The k-th sign-up gets id ``M + k`` with ``M`` the registry's largest id
     (0 when empty); ids come out the same when the batch is retried.
     """
-    top = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__m"))
-    numbered = dense_ids(signups.crossJoin(F.broadcast(top)), [F.col(c) for c in order],
-                         start=F.col("__m"), name="id").drop("__m")
-    old = registry.select("id", F.lit(None).cast("bigint").alias("request_id"), *FIELDS)
-    return old.unionByName(numbered.select("id", "request_id", *FIELDS))
+    return with_request(registry).unionByName(number_signups(registry, signups, order))
+
+
+def with_request(registry: DataFrame) -> DataFrame:
+    """Registry records in the layout of appended ones, without a request."""
+    return registry.select("id", F.lit(None).cast("bigint").alias("request_id"), *FIELDS)
+
+
+def append_batch(spark: SparkSession, table_dir: str, signups: DataFrame, batch: int) -> None:
+    """Append a batch of sign-ups to the registry table at ``table_dir``.
+
+    The table holds a folder per batch, in rising order of their numbers.  Ids
+    follow the largest one of the earlier batches, so a batch that is run again
+    gets the ids it had; if it was stored, it stays as it is.
+    """
+    target = os.path.join(table_dir, f"batch={batch}")
+    if not exists(spark, target):
+        earlier = read_appended(spark, table_dir).where(F.col("batch") < batch)
+        store_once(number_signups(earlier, signups), target)
+
+
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All records of a registry table that grows by batches."""
+    return spark.read.schema(f"{APPENDED_SCHEMA}, batch bigint").parquet(table_dir)
 
 
 _VERSION = re.compile(r"^version=(\d+)$")
@@ -156,5 +184,5 @@ def merge_into(spark: SparkSession, table_dir: str, changes: DataFrame,
     version = current_version(spark, table_dir)
     merged = merge_changes(read_version(spark, table_dir, schema, version), changes)
     target = os.path.join(table_dir, f"version={version + 1}")
-    merged.write.mode("errorifexists").parquet(target)
+    store_once(merged, target)
     return target

@@ -8,25 +8,22 @@ and returns what the job wrote.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordstream.session import job_dir
+from wordstream.session import run_dir
 from wordstream.sources.lines import stream_lines
-from wordstream.sources.tables import table_path
+from wordstream.sources.tables import CHANGE_SCHEMA, stream_parquet, table_path
 from wordstream.sources.topics import stream_topics
+from wordstream.streaming.heavy_hitters import read_heavy_hitters, start_heavy_hitters
 from wordstream.streaming.line_stats import read_line_stats, start_line_stats
 from wordstream.streaming.outbox import read_outbox, start_outbox
 from wordstream.streaming.raw_table import read_raw, start_raw_landing, stream_raw
+from wordstream.streaming.registry_feed import read_last_changes, start_change_feed
 from wordstream.streaming.text_stats import read_text_stats, start_text_stats
 
 
-def _run_dir(spark: SparkSession, job: str) -> str:
-    return job_dir(spark, "runs", f"{job}-{uuid.uuid4().hex}")
-
-
 def _land(spark: SparkSession, folder: str, run: str, topics=None) -> str:
     """Land the records of ``topics`` once each; the raw table's folder."""
     raw = os.path.join(run, "raw")
@@ -37,7 +34,7 @@ def _land(spark: SparkSession, folder: str, run: str, topics=None) -> str:
 
 def text_stats_job(spark: SparkSession, folder: str, seconds: int = 3600, topics=None) -> DataFrame:
     """Land the record table and run the windowed statistics job over it; its result tables."""
-    run = _run_dir(spark, "text_stats")
+    run = run_dir(spark, "text_stats")
     start_text_stats(stream_raw(spark, _land(spark, folder, run, topics)), os.path.join(run, "out"), os.path.join(run, "checkpoints"), seconds,
                      available_now=True).wait()
     out = read_text_stats(spark, os.path.join(run, "out"))
@@ -46,7 +43,7 @@ def text_stats_job(spark: SparkSession, folder: str, seconds: int = 3600, topics
 
 def line_stats_job(spark: SparkSession, folder: str, seconds: int = 10, show_preview: bool = False) -> DataFrame:
     """Run the per-batch line job over the line table; counts per statistic and batch."""
-    run = _run_dir(spark, "line_stats")
+    run = run_dir(spark, "line_stats")
     lines = stream_lines(spark, table_path(folder, "socket_lines"))
     start_line_stats(lines, os.path.join(run, "out"), os.path.join(run, "checkpoint"), seconds,
                      show_preview=show_preview, available_now=True).wait()
@@ -55,7 +52,7 @@ def line_stats_job(spark: SparkSession, folder: str, seconds: int = 10, show_pre
 
 def mail_outbox(spark: SparkSession, folder: str, sender: str = "noreply@example.com") -> DataFrame:
     """Run the outbox job over topic ``user``; the mails it wrote."""
-    run = _run_dir(spark, "outbox")
+    run = run_dir(spark, "outbox")
     start_outbox(stream_raw(spark, _land(spark, folder, run, ["user"])), os.path.join(run, "outbox"), os.path.join(run, "quarantine"),
                  os.path.join(run, "checkpoint"), sender, available_now=True).wait()
     return read_outbox(spark, os.path.join(run, "outbox")).select(
@@ -64,4 +61,20 @@ def mail_outbox(spark: SparkSession, folder: str, sender: str = "noreply@example
 
 def dedupe_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Land every record of the record table once in a raw table; the raw table."""
-    return read_raw(spark, _land(spark, folder, _run_dir(spark, "raw")))
+    return read_raw(spark, _land(spark, folder, run_dir(spark, "raw")))
+
+
+def approx_heavy_hitters_stream(spark: SparkSession, folder: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
+    """Keep the most frequent tokens of the record stream in a summary of fixed size."""
+    run = run_dir(spark, "heavy_hitters")
+    start_heavy_hitters(stream_raw(spark, _land(spark, folder, run)), os.path.join(run, "summaries"),
+                        os.path.join(run, "checkpoint"), eps, available_now=True).wait()
+    return read_heavy_hitters(spark, os.path.join(run, "summaries"), phi, eps)
+
+
+def registry_changes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the change feed as a stream; the last change of every id, deletes as tombstones."""
+    run = run_dir(spark, "registry_changes")
+    start_change_feed(stream_parquet(spark, table_path(folder, "registry_changes"), CHANGE_SCHEMA),
+                      os.path.join(run, "sink"), os.path.join(run, "checkpoint"), available_now=True).wait()
+    return read_last_changes(spark, os.path.join(run, "sink"))

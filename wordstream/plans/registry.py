@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from wordstream.functions.labels import utc_day
 from wordstream.operators import gateway as gw
 from wordstream.operators import registry as reg
-from wordstream.sources.tables import read_table
+from wordstream.session import run_dir, store_once
+from wordstream.sources.tables import REGISTRY_SCHEMA, read_table
 
 # Default moment of the registry as-of query (UTC).
 DEFAULT_AS_OF = dt.datetime(2026, 5, 7, 0, 0, 0)
@@ -45,8 +47,11 @@ def apply_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot with the whole change feed merged in."""
-    return reg.merge_changes(_registry(spark, folder), _changes(spark, folder))
+    """Store the snapshot as a registry table and merge the whole change feed into it; the new table."""
+    table = os.path.join(run_dir(spark, "merge"), "registry")
+    store_once(_registry(spark, folder), os.path.join(table, "version=1"))
+    reg.merge_into(spark, table, _changes(spark, folder))
+    return reg.read_version(spark, table, REGISTRY_SCHEMA)
 
 
 def registry_as_of(spark: SparkSession, folder: str, moment=DEFAULT_AS_OF) -> DataFrame:
@@ -102,7 +107,35 @@ def delete_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry plus every well-formed sign-up, numbered after the largest id."""
+    """Store the registry as a table and append every well-formed sign-up,
+    numbered after the largest id; the whole table."""
     posts = gw.decode_signups(gw.signup_posts(read_table(spark, folder, "gateway_requests")))
     posts = posts.where(~F.col("malformed")).select("request_id", "received_at", *reg.FIELDS)
-    return reg.append(_registry(spark, folder), posts)
+    table = os.path.join(run_dir(spark, "append"), "registry")
+    store_once(reg.with_request(_registry(spark, folder)), os.path.join(table, "batch=0"))
+    reg.append_batch(spark, table, posts, batch=1)
+    return reg.read_appended(spark, table).drop("batch")
+
+
+def registration_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's registrations are still there 0, 1, 2, ... days later.
+
+    A registration ends with the next change of its id.  Registrations are
+    counted by day and length of life first; all that follows is as small as
+    the number of days squared.
+    """
+    changes = _changes(spark, folder)
+    versions = reg.history(changes)
+    day = utc_day(F.col("valid_from"))
+    life = F.when(F.col("valid_to").isNotNull(), F.greatest(F.date_diff(utc_day(F.col("valid_to")), day), F.lit(0)))
+    lives = versions.select(day.alias("cohort_day"), life.alias("day_no")).groupBy("cohort_day", "day_no").agg(F.count(F.lit(1)).alias("ended"))
+    last = changes.agg(utc_day(F.max("changed_at")).alias("last"))
+    cohorts = lives.groupBy("cohort_day").agg(F.sum("ended").alias("registered")).crossJoin(F.broadcast(last))
+    grid = cohorts.select("cohort_day", "registered",
+                          F.explode(F.sequence(F.lit(0), F.date_diff("last", "cohort_day"))).alias("day_no"))
+    upto = Window.partitionBy("cohort_day").orderBy("day_no").rowsBetween(Window.unboundedPreceding, 0)
+    gone = F.sum(F.coalesce("ended", F.lit(0))).over(upto)
+    rows = grid.join(lives.where("day_no IS NOT NULL"), ["cohort_day", "day_no"], "left") \
+               .withColumn("remaining", F.col("registered") - gone)
+    return rows.select("cohort_day", "day_no", "registered", "remaining",
+                       (F.col("remaining") / F.col("registered")).alias("retention"))

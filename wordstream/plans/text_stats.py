@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstream.operators.counts import newest_first, windowed_counts, windowed_statistics
 from wordstream.operators.records import decode_payloads, extract_summaries as summaries_of
-from wordstream.operators.records import distinct_records, quarantine_malformed, with_summary
+from wordstream.operators.records import distinct_records, quarantine_malformed, repaired_summaries, with_summary
 from wordstream.operators.tokens import explode_tokens, record_tokens, token_stream as tokens_of
 from wordstream.plans.traffic import late_flags
+from wordstream.session import run_dir, store_once
 from wordstream.sources.tables import table_path
 from wordstream.sources.topics import RECORD_KEY, read_topics
 
@@ -73,8 +76,29 @@ def topic_replay_decode(spark: SparkSession, folder: str, topics=None) -> DataFr
 
 
 def malformed_message_quarantine(spark: SparkSession, folder: str, topics=None) -> DataFrame:
-    """Records whose payload yields no summary, with the reason and payload text."""
-    return quarantine_malformed(_records(spark, folder, topics))
+    """Write records whose payload yields no summary to a quarantine table, with
+    the reason and payload text; the table."""
+    table = os.path.join(run_dir(spark, "quarantine"), "quarantine")
+    found = quarantine_malformed(_records(spark, folder, topics))
+    store_once(found, table)
+    return spark.read.schema(found.schema).parquet(table)
+
+
+def quarantine_repair_job(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """Recover the summaries of quarantined records whose fault is plain.
+
+    Repaired records go to one table and their windowed statistics, ready to be
+    added to the counts, to another; the rest stays in a quarantine table.
+    Returns the repaired records.
+    """
+    run = run_dir(spark, "repair")
+    checked = repaired_summaries(malformed_message_quarantine(spark, folder))
+    repaired = checked.where("summary IS NOT NULL").select(*RECORD_KEY, "timestamp", "summary")
+    store_once(repaired, os.path.join(run, "repaired"))
+    store_once(checked.where("summary IS NULL").drop("summary"), os.path.join(run, "quarantine"))
+    repaired = spark.read.schema(repaired.schema).parquet(os.path.join(run, "repaired"))
+    store_once(windowed_statistics(explode_tokens(repaired, keep=["timestamp"]), seconds), os.path.join(run, "counts"))
+    return repaired
 
 
 def word_length_histogram(spark: SparkSession, folder: str, topics=None) -> DataFrame:
@@ -182,11 +206,8 @@ def read_results_report(spark: SparkSession, folder: str, statistic: str = "init
     """Publish the windowed results to a results topic folder, read it back from
     the beginning, and turn one statistic into per-window share reports written
     per window."""
-    import os
-    import uuid
-    from wordstream.session import job_dir
     from wordstream.sources.topics import read_topics as replay
-    run = job_dir(spark, "runs", f"results-{uuid.uuid4().hex}")
+    run = run_dir(spark, "results")
     write_results_topic(publish_window_results(spark, folder, seconds), os.path.join(run, "topic"))
     report = report_from_results(replay(spark, os.path.join(run, "topic"), ["results"]), statistic)
     report.write.partitionBy("report_window").parquet(os.path.join(run, "reports"))

@@ -58,6 +58,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), *parts)
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder below the shared folder for one run of ``job``."""
+    return job_dir(spark, "runs", f"{job}-{uuid.uuid4().hex}")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     """``path`` and its file system, as Hadoop objects."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

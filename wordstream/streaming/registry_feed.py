@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wordstream.operators.registry import apply_changes, distinct_changes, last_changes
+from wordstream.operators.registry import FIELDS, apply_changes, distinct_changes, last_changes
+from wordstream.session import store_once
 from wordstream.streaming.runner import QueryGroup, trigger_options
 
 FEED_SCHEMA = "id bigint, op string, nome string, email string, resumo string, change_seq bigint"
@@ -23,8 +25,7 @@ def start_change_feed(changes: DataFrame, out_dir: str, checkpoint_dir: str, ava
                       interval_seconds: float | None = None) -> QueryGroup:
     """Land each micro-batch's deciding changes, tombstones included."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last_changes(distinct_changes(batch)).write.mode("overwrite") \
-            .parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        store_once(last_changes(distinct_changes(batch)), os.path.join(out_dir, f"batch={batch_id}"))
 
     group = QueryGroup(changes.sparkSession)
     group.add(changes.writeStream.queryName("registry_changes").option("checkpointLocation", checkpoint_dir)
@@ -36,3 +37,10 @@ def read_registry(spark, out_dir: str) -> DataFrame:
     """The registry the landed changes describe: id, fields and deciding change_seq."""
     landed = spark.read.schema(FEED_SCHEMA).parquet(out_dir)
     return apply_changes(landed.select("change_seq", "op", "id", "nome", "email", "resumo"))
+
+
+def read_last_changes(spark, out_dir: str) -> DataFrame:
+    """The last change of every id landed so far; a deleted id stays as a tombstone without fields."""
+    last = last_changes(spark.read.schema(FEED_SCHEMA).parquet(out_dir))
+    deleted = F.col("op") == "delete"
+    return last.select("id", deleted.alias("deleted"), *[F.when(~deleted, F.col(f)).alias(f) for f in FIELDS], "change_seq")
