@@ -266,3 +266,17 @@ def test_token_trees_count_as_a_full_encoding_does(spark):
         token_trees.count_tokens(rows, path).withColumn("edits", edits), path).collect()}
     assert after[1].before == count(BASE * 20) and after[1].tokens == count(after[1].text)
     assert after[1].encoded < 1000 < len(after[1].text) and after[2].text == "new text"
+
+
+def test_remembered_words_encode_like_whole_texts():
+    import random
+
+    from wordstream.llm.packing import WordEncoder
+
+    rng = random.Random(5)
+    letters = "ab'é<|>.,!́İक़ᅡ \n\t1_S"  # marks, letters that turn into letter and mark, parts of special tokens
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(2000)]
+    texts += ["(don't), 'tis! \"we'll\" <|endoftext|>. (<|startoftext|>) Σας, ΣΑΣ.", "x", "(x)", ""]
+    words = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), memo_words=5000)
+    for at in range(0, len(texts), 100):
+        assert words.encode(texts[at:at + 100]) == words._ids(texts[at:at + 100])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -16,15 +18,23 @@ from wordstream.llm.common import numbered, read, saved, text_or_empty
 MEMO_WORDS = 1_000_000
 #: A special token of the vocabulary, put between words that are encoded together.
 BETWEEN = "<|startoftext|>"
+#: What may surround a word without changing its tokens. An apostrophe can start a contraction.
+AROUND = string.punctuation.replace("'", "")
 _encoders: dict[str, "WordEncoder"] = {}
 
 
+def _stays_letters(word: str) -> bool:
+    """Whether ``word`` is letters only, also once composed and lower-cased: marks join punctuation."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit words.
 
-    For tokenizers that never join text across a space.  Each distinct piece
-    between spaces is encoded once and remembered, up to ``memo_words``: about
-    200 MB for a million.
+    For tokenizers that never join text across a space, nor letters with
+    punctuation.  Each distinct piece between spaces is encoded once and
+    remembered, up to ``memo_words``: about 200 MB for a million.  Punctuation
+    around a word is looked up apart from it, so only its letters are encoded.
     """
 
     def __init__(self, path: str, memo_words: int = MEMO_WORDS):
@@ -34,11 +44,24 @@ class WordEncoder:
         self.memo_words = memo_words
         self.between = self.tokenizer.token_to_id(BETWEEN)
         self.memo: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters only, in one call, and cut after each token that ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) == len(words):
+            raw = ids.tobytes()
+            self.memo.update(zip(words, (raw[a:b] for a, b in zip([0, *ends], ends))))
+        else:  # some letters turn into letter and mark when normalised
+            self._learn(words)
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many in one call where the special token is theirs alone."""
         ids = self._ids([BETWEEN.join(words)])[0]
@@ -54,10 +77,18 @@ class WordEncoder:
         if len(self.memo) + len(new) > self.memo_words:
             self.memo = {"": b""}
             new = set().union(*split) - {""}
-        words = list(new)
-        for at in range(0, len(words), 2_000):
-            self._learn(words[at:at + 2_000])
+        parts = {}
+        for word in new:
+            core = word.strip(AROUND)
+            if core != word and _stays_letters(core) and "<|" not in word:
+                parts[word] = word.partition(core)
+        apart = set().union(new.difference(parts), *parts.values()).difference(self.memo)
+        letters = [word for word in apart if word.isalpha()]
+        for learn, words in ((self._learn_letters, letters), (self._learn, list(apart.difference(letters)))):
+            for at in range(0, len(words), 2_000):
+                learn(words[at:at + 2_000])
         get = self.memo.__getitem__
+        self.memo.update([(word, get(a) + get(b) + get(c)) for word, (a, b, c) in parts.items()])
         return [b"".join(map(get, words)) for words in split]
 
 
