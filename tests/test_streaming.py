@@ -129,6 +129,13 @@ def test_redelivered_records_land_and_count_once_across_restarts(spark):
     assert {(r.value, r.n) for r in counts} == {("a", 3), ("b", 1), ("late", 1)}
 
 
+def test_jobs_can_start_before_anything_landed(spark, tmp_path):
+    os.mkdir(f"{tmp_path}/land")
+    records = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{tmp_path}/land")
+    assert _landed(spark, records, str(tmp_path)).isStreaming
+    assert read_raw(spark, f"{tmp_path}/raw").count() == 0
+
+
 def test_a_batch_run_again_writes_no_files(spark, tmp_path):
     target = f"{tmp_path}/batch=0"
     store_once(spark.range(3), target)

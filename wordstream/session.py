@@ -83,6 +83,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` where it is missing, so that a stream can watch it."""
+    target, fs = _hadoop_path(spark, path)
+    fs.mkdirs(target)
+
+
 def store_once(df: DataFrame, path: str, partition_by=()) -> None:
     """Write ``df`` as the folder ``path``, unless that folder is there already.
 

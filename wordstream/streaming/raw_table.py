@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordstream.session import exists, list_names, store_once
+from wordstream.session import exists, list_names, make_folder, store_once
 from wordstream.sources.tables import RECORD_SCHEMA
 from wordstream.sources.topics import RECORD_KEY
 from wordstream.streaming.runner import QueryGroup, trigger_options
@@ -63,6 +63,7 @@ def start_raw_landing(records: DataFrame, raw_dir: str, checkpoint_dir: str, ava
             rows = _with_folders(new_records(batch, landed_keys(batch, raw_dir)))
             store_once(rows.repartition(*FOLDERS), target, FOLDERS)
 
+    make_folder(records.sparkSession, raw_dir)
     group = QueryGroup(records.sparkSession)
     group.add(records.writeStream.queryName("raw_landing").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(handle).trigger(**trigger_options(available_now, interval_seconds)).start())
