@@ -1,7 +1,8 @@
 """Raw documents to packed training sequences, in five stages.
 
 Every stage takes all that the one before kept, and its result is stored before
-the next one starts, so a failure repeats one stage at most.
+the next one starts, so a failure repeats one stage at most.  The first stage
+numbers the documents it keeps in column ``__row``, which stays until they are mixed.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordstream.llm.common import read, saved
+from wordstream.llm.common import read, saved, text_or_empty
 from wordstream.llm.exact_dedup import exact_duplicates
 from wordstream.llm.mixing import RECIPE, mix_sources
 from wordstream.llm.near_dedup import similar_documents
@@ -19,23 +20,37 @@ from wordstream.llm.packing import packed_documents
 from wordstream.llm.toxicity import learning_labels, toxicity_scores
 
 ROW = "__row"
+DIGEST = "__digest"
 
 
-def _rows(docs: DataFrame) -> DataFrame:
-    """The stored documents with a number for each row: ids may repeat or be null."""
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, since ids may repeat or be null.
+
+    They must be stored with it before use: a later scan can be split in another
+    way, and would give the same number to another document.
+    """
     return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """The documents with the numbers an earlier stage stored, or else new ones."""
+    return docs if ROW in docs.columns else saved(_numbered(docs), "numbered")
+
+
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose number is not the ``id`` of a dropped one."""
-    return rows.join(dropped.select(F.col("id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    return rows.join(dropped.select(F.col("id").alias(ROW)), ROW, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below one half for toxicity."""
-    rows = _rows(docs)
-    scores = toxicity_scores(rows, learning_labels(spark, sf_dir), key=ROW)
-    return _without(rows, saved(scores.where("score >= 0.5"), "toxic"))
+    """Documents that score below one half for toxicity.
+
+    Equal texts score alike, so toxic ones are left out by their SHA-256.
+    """
+    rows = docs.withColumn(DIGEST, F.unhex(F.sha2(text_or_empty().cast("binary"), 256)))
+    scores = toxicity_scores(rows, learning_labels(spark, sf_dir), key=DIGEST)
+    toxic = saved(scores.where("score >= 0.5").select(F.col("id").alias(DIGEST)).distinct(), "toxic")
+    return _numbered(rows.join(toxic, DIGEST, "left_anti").drop(DIGEST))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

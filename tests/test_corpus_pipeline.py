@@ -1,0 +1,57 @@
+"""Stages of the corpus pipeline on small documents made up for the test."""
+
+import pytest
+
+import corpus_pipeline
+
+TEXT = " ".join(f"word{i}" for i in range(40))
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """Eight files of documents; one in five is toxic (a made-up insult), one in
+    five a copy, one in five a near copy."""
+    path = str(tmp_path_factory.mktemp("corpus"))
+    texts = ["you gromblix number {0}", TEXT, TEXT + " end{0}", "plain text {0} about a{0} b{0} c{0}",
+             "some other words {0} with d{0} e{0} f{0}"]
+    rows = [(i, texts[i % 5].format(i), f"s{i % 3}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.repartition(8, "doc_id").write.parquet(f"{path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int") \
+         .write.parquet(f"{path}/labels.parquet")
+    return path
+
+
+def split_scans(spark, files_apart):
+    """Read every file in a task of its own, or all files in one task."""
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m" if files_apart else "0")
+    spark.conf.set("spark.sql.files.minPartitionNum", "8" if files_apart else "1")
+
+
+@pytest.mark.parametrize("stage, left", [
+    (corpus_pipeline.drop_toxic, lambda i: i % 5 != 0),
+    (corpus_pipeline.drop_exact_copies, lambda i: i % 5 != 1 or i == 396),
+    (corpus_pipeline.drop_near_copies, None)])
+def test_stages_drop_the_same_documents_however_scans_are_split(spark, folder, stage, left):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    try:
+        split_scans(spark, True)
+        kept = stage(spark, docs, folder)
+        split_scans(spark, False)
+        found = [r.doc_id for r in kept.select("doc_id").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    if left:
+        assert sorted(found) == [i for i in range(400) if left(i)]
+    else:  # one of all copies and near copies stays, whichever comes first
+        assert sorted(i for i in found if i % 5 in (3, 4)) == [i for i in range(400) if i % 5 in (3, 4)]
+        assert sum(i % 5 in (1, 2) for i in found) == 1
+
+
+def test_numbers_stay_with_documents_until_they_are_mixed(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    first = corpus_pipeline.saved(corpus_pipeline.drop_exact_copies(spark, docs, folder), "first")
+    second = corpus_pipeline.drop_near_copies(spark, first, folder)
+    assert second.join(first, ["__row", "doc_id"]).count() == second.count() > 0
+    assert corpus_pipeline.mix(spark, second, folder).columns == docs.columns
