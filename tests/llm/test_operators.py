@@ -121,6 +121,18 @@ def test_personal_data_matches_the_plain_patterns(spark):
     assert found[3] == ["card"] and found[10] == ["iban"] and found[8] == found[9] == found[12] == []
 
 
+@pytest.mark.parametrize("text, codes", [
+    ("IBAN DE89370400440532013000 BIC COBADEFF", ["DE89370400440532013000"]),
+    ("GB29NWBK60161331926819 EUR 500", ["GB29NWBK60161331926819"]),
+    ("GB29 NWBK 6016 1331 9268 19 DE89 3704 0044 0532 0130 00 NOW",
+     ["GB29 NWBK 6016 1331 9268 19", "DE89 3704 0044 0532 0130 00"]),
+    ("REF AB12 3456 7890 DE89370400440532013000", ["DE89370400440532013000"]),
+    ("DE89370400440532013001 EUR", []), ("DE893704004405320130007", [])])
+def test_account_codes_end_where_their_country_ends_them(text, codes):
+    # Public sample account codes in made-up sentences.
+    assert [text[s:e] for kind, s, e, _ in pii.find_personal_data(text) if kind == "iban"] == codes
+
+
 def test_nearest_matches_all_inner_products(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(700, 6)).round(2)
