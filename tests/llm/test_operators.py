@@ -133,6 +133,16 @@ def test_account_codes_end_where_their_country_ends_them(text, codes):
     assert [text[s:e] for kind, s, e, _ in pii.find_personal_data(text) if kind == "iban"] == codes
 
 
+def test_nearest_gives_every_row_of_a_repeated_id_its_own_places(spark):
+    rows = [(50, [9.0, 0.0]), (50, [0.0, 9.0]), (50, [9.0, 9.0])] + [(i, [float(i), 10.0 - i]) for i in range(1, 9)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = [tuple(r) for r in topk.nearest(vectors, vectors.where("id = 50"), k=5, shard_rows=4).collect()]
+    best = lambda v: sorted((-int(v[0] * w[0] + v[1] * w[1]), i) for i, w in rows if i != 50)[:5]
+    assert sorted(found) == sorted((50, n, i, -s) for _, v in rows[:3] for n, (s, i) in enumerate(best(v), 1))
+    tree = topk.BoxTree(np.array([7, 7, 1, 2]), np.array([[9.0], [8.0], [2.0], [1.0]]))
+    assert tree.search(np.array([1.0]), 7, tree.bounds(np.array([[1.0]]))[0], 2) == [(2, -1), (1, -2)]
+
+
 def test_nearest_matches_all_inner_products(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(700, 6)).round(2)

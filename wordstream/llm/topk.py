@@ -64,16 +64,16 @@ class BoxTree:
                 continue
             rows = self.order[entry[0]:entry[1]]
             scores, ids = self.points[rows] @ query, self.ids[rows]
+            near = ids != own
             if len(best) == k:
-                near = scores >= best[0][0]
-                scores, ids = scores[near], ids[near]
-            for pick in np.lexsort((ids, -scores))[:k + 1]:
-                if ids[pick] != own:
-                    item = (scores[pick], -int(ids[pick]))
-                    if len(best) < k:
-                        heapq.heappush(best, item)
-                    elif item > best[0]:
-                        heapq.heapreplace(best, item)
+                near &= scores >= best[0][0]
+            scores, ids = scores[near], ids[near]
+            for pick in np.lexsort((ids, -scores))[:k]:
+                item = (scores[pick], -int(ids[pick]))
+                if len(best) < k:
+                    heapq.heappush(best, item)
+                elif item > best[0]:
+                    heapq.heapreplace(best, item)
         return sorted(best, reverse=True)
 
 
@@ -96,17 +96,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int
 
     Both have ``id`` (long) and ``vector`` (array of whole-numbered doubles,
     none null).  Returns ``query_id``, ``rank``, ``id``, ``score``; a query's own
-    id is left out and ties go to the smaller id.  Vectors are dealt into
-    shards and queries into blocks of bounded size, and each pair is one
-    group: its task builds the shard's tree and searches the block in it.
-    Only the k best of every shard meet in the last ranking.
+    id is left out and ties go to the smaller id.  Ids may repeat: every query
+    row gets ``k`` rows of its own, every row of ``vectors`` can take a place,
+    and all rows with the query's id are left out.
+
+    Vectors are dealt into shards and queries into blocks of bounded size, and
+    each pair is one group: its task builds the shard's tree and searches the
+    block in it.  Only the k best of every shard meet in the last ranking.
     """
+    # Stored, so that a query row has the same number in every shard.
+    queries = saved(queries.select("id", "vector", F.monotonically_increasing_id().alias("row")), "queries")
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // query_rows))
-    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    deal = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = queries.select("id", "vector", deal(blocks).alias("block"), every(shards).alias("shard"))
-    right = vectors.select("id", "vector", deal(shards).alias("shard"), every(blocks).alias("block"))
+    left = queries.select("row", "id", "vector", deal("row", blocks).alias("block"), every(shards).alias("shard"))
+    right = vectors.select("id", "vector", deal("id", shards).alias("shard"), every(blocks).alias("block"))
 
     def search(block: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -116,13 +121,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int
             if not _exact(points, asked):
                 raise ValueError("components are too large for exact scores in double precision")
             tree = BoxTree(shard["id"].to_numpy(), points)
-            for query, own, bound in zip(asked, block["id"], tree.bounds(asked)):
-                found += [(own, -i, int(s)) for s, i in tree.search(query, own, bound, k)]
-        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
+            for query, row, own, bound in zip(asked, block["row"], block["id"], tree.bounds(asked)):
+                found += [(row, own, -i, int(s)) for s, i in tree.search(query, own, bound, k)]
+        return pd.DataFrame(found, columns=["row", "query_id", "id", "score"]).astype("int64")
 
     found = (left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard"))
-             .applyInPandas(search, "query_id long, id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+             .applyInPandas(search, "row long, query_id long, id long, score long"))
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
                 .select("query_id", "rank", "id", "score")
 
