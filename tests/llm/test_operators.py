@@ -61,7 +61,7 @@ def best_largest(sizes, shards):
 
 
 @pytest.mark.parametrize("sizes, shards", [([3, 1, 4, 1, 5, 9, 2, 6], 3), ([5, 5, 5, 5], 4), ([1, 1, 20, 1, 1], 4),
-                                           ([7], 3), ([0, 0, 2, 0], 2)])
+                                           ([7], 3), ([0, 0, 2, 0], 2), ([1] * 7 + [6] + [1] * 17, 6)])
 def test_cuts_reach_the_smallest_largest_shard(sizes, shards):
     cuts = sharding.contiguous_cuts(sizes, shards)
     assert cuts[-1] == len(sizes) and len(cuts) <= shards

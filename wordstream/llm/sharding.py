@@ -45,11 +45,16 @@ def smallest_capacity(ends: list[int], first: int, last: int, shards: int) -> tu
 def contiguous_cuts(sizes: list[int], shards: int) -> list[int]:
     """Group numbers at which shards end, for the smallest largest shard.
 
-    A group larger than an even share fixes the capacity alone and would let
-    its neighbours fill up to it, so it gets a shard of its own and the groups
-    before and after it are cut by themselves, with shards by their sizes.
+    The capacity is the smallest for all groups together.  A group larger than
+    an even share would let its neighbours fill up to it, so where the capacity
+    allows, it gets a shard of its own and the groups before and after it are
+    cut by themselves, with shards by their sizes.
     """
     ends = list(accumulate(sizes))
+    capacity = smallest_capacity(ends, 0, len(sizes), shards)[0]
+
+    def least(first: int, last: int) -> int:
+        return len(_shards_needed(ends, first, last, capacity, last - first))
 
     def cut(first: int, last: int, shards: int) -> list[int]:
         if first >= last or shards < 1:
@@ -60,12 +65,11 @@ def contiguous_cuts(sizes: list[int], shards: int) -> list[int]:
         if shards == 1 or sizes[big] * shards <= total:
             return smallest_capacity(ends, first, last, shards)[1]
         left, right = (ends[big - 1] if big else 0) - start, ends[last - 1] - ends[big]
-        if not left or not right:
-            n_left = shards - 1 if left else 0
-        else:
-            n_left = min(max(round((shards - 1) * left / (left + right)), 1), shards - 2)
-        if left and right and shards < 3:
+        fewest = least(first, big) if left else 0
+        most = shards - 1 - (least(big + 1, last) if right else 0)
+        if fewest > most:
             return smallest_capacity(ends, first, last, shards)[1]
+        n_left = min(max(round((shards - 1) * left / max(left + right, 1)), fewest), most)
         before = cut(first, big, n_left) if left else []
         after = cut(big + 1, last, shards - 1 - n_left) if right else []
         return before + [big + 1 if right else last] + after
