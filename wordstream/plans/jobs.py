@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from wordstream.session import run_dir
 from wordstream.sources.lines import stream_lines
-from wordstream.sources.tables import CHANGE_SCHEMA, stream_parquet, table_path
+from wordstream.sources.tables import CHANGE_SCHEMA, REQUEST_SCHEMA, read_table, stream_parquet, table_path
 from wordstream.sources.topics import stream_topics
 from wordstream.streaming.heavy_hitters import read_heavy_hitters, start_heavy_hitters
+from wordstream.streaming.late_data import OnTimeCounts, start_on_time_counts
 from wordstream.streaming.line_stats import read_line_stats, start_line_stats
 from wordstream.streaming.outbox import read_outbox, start_outbox
 from wordstream.streaming.raw_table import read_raw, start_raw_landing, stream_raw
 from wordstream.streaming.registry_feed import read_last_changes, start_change_feed
+from wordstream.streaming.signup_flow import SignupFlow, start_signup_flow
 from wordstream.streaming.text_stats import read_text_stats, start_text_stats
 
 
@@ -78,3 +80,33 @@ def registry_changes_stream(spark: SparkSession, folder: str) -> DataFrame:
     start_change_feed(stream_parquet(spark, table_path(folder, "registry_changes"), CHANGE_SCHEMA),
                       os.path.join(run, "sink"), os.path.join(run, "checkpoint"), available_now=True).wait()
     return read_last_changes(spark, os.path.join(run, "sink"))
+
+
+def signup_flow_job(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """Run the whole sign-up service over the gateway's requests; its report on initials per window."""
+    run = run_dir(spark, "signup_flow")
+    requests = stream_parquet(spark, table_path(folder, "gateway_requests"), REQUEST_SCHEMA)
+    start_signup_flow(requests, read_table(spark, folder, "registry_users"), os.path.join(run, "out"),
+                      os.path.join(run, "checkpoint"), seconds, available_now=True).wait()
+    return SignupFlow(spark, os.path.join(run, "out"), seconds).read("report")
+
+
+def _on_time_counts(spark: SparkSession, folder: str, seconds: int) -> OnTimeCounts:
+    """Count the landed records that are not late, to the end of the input."""
+    run = run_dir(spark, "on_time")
+    raw = _land(spark, folder, run)
+    start_on_time_counts(stream_raw(spark, raw), read_raw(spark, raw), os.path.join(run, "out"),
+                         os.path.join(run, "checkpoint"), seconds, available_now=True).wait()
+    return OnTimeCounts(spark, os.path.join(run, "out"), seconds)
+
+
+def late_data_update_mode(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """Windowed word counts as a stream that drops late records leaves them."""
+    return _on_time_counts(spark, folder, seconds).counts.read()
+
+
+def closed_window_counts(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """Word counts of closed windows, each appended once to a table by the stream."""
+    job = _on_time_counts(spark, folder, seconds)
+    job.end_of_input()
+    return job.closed()
