@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import records_frame, utc
 from wordstream.operators.records import repaired_summaries
-from wordstream.operators.registry import append_batch, merge_into, read_appended, read_version, with_request
+from wordstream.operators.registry import append_batch, read_appended, with_request
 from wordstream.plans import analytics, gateway, jobs, notify, registry, text_stats, traffic
 from wordstream.session import store_once
 from wordstream.sources.tables import CHANGE_SCHEMA, REGISTRY_SCHEMA, REQUEST_SCHEMA
+from wordstream.streaming.registry_feed import merge_feed, registry_table
 
 
 def at(hour, minute=0, day=4):
@@ -155,12 +156,12 @@ def test_streamed_changes_leave_tombstones(spark, folder):
 
 
 def test_merging_twice_gives_the_same_table(spark, folder, tmp_path):
-    table = f"{tmp_path}/registry"
     changes = spark.createDataFrame(CHANGES, CHANGE_SCHEMA)
-    store_once(spark.read.parquet(f"{folder}/registry_users.parquet"), f"{table}/version=1")
-    for version in (2, 3):
-        assert merge_into(spark, table, changes).endswith(f"version={version}")
-        assert sorted((r.id, r.nome) for r in read_version(spark, table, REGISTRY_SCHEMA).collect()) == [(1, "Bo"), (2, None)]
+    table = registry_table(spark, f"{tmp_path}/registry", ids=1)
+    table.start(spark.read.parquet(f"{folder}/registry_users.parquet"))
+    for batch in (0, 1):
+        assert merge_feed(table, changes, batch) == [1, 2, 9]
+        assert sorted((r.id, r.nome) for r in table.read().collect()) == [(1, "Bo"), (2, None)]
 
 
 def test_a_batch_appended_again_keeps_its_ids(spark, folder, tmp_path):

@@ -2,6 +2,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import records_frame, utc
@@ -49,10 +50,12 @@ def test_late_rows_complete_versus_update(spark):
             .option("pathGlobFilter", "*.parquet").parquet(land)
         start_text_stats(records, os.path.join(run, "out"), os.path.join(run, "ck"), size=10,
                          statistics=["words"], output_mode=mode, available_now=True).wait()
-        runs[mode] = os.path.join(run, "out", "words")
-    complete = {r.window_start.second: r.n for r in spark.read.parquet(runs["complete"]).collect()}
+        runs[mode] = os.path.join(run, "out")
+    complete = {r.window_start.second: r.n for r in read_text_stats(spark, runs["complete"], ["words"]).collect()}
     assert complete == {50: 1, 40: 2, 0: 2}
-    updates = spark.read.parquet(runs["update"])
+    # A trigger writes the counts it changed, and no others.
+    assert [spark.read.parquet(f"{runs['complete']}/words/changes/batch={i}").count() for i in range(5)] == [1] * 5
+    updates = spark.read.parquet(os.path.join(runs["update"], "words"))
     latest = {}
     for r in updates.orderBy("batch").collect():
         latest[r.window_start.second] = r.n
@@ -147,17 +150,28 @@ def test_a_batch_run_again_writes_no_files(spark, tmp_path):
 def test_change_feed_stream_equals_batch(spark, data_dir):
     from wordstream.operators.registry import apply_changes
     from wordstream.sources.tables import CHANGE_SCHEMA
-    from wordstream.streaming.registry_feed import read_registry, start_change_feed
+    from wordstream.streaming.registry_feed import ChangeFeed, checksum, read_registry, start_change_feed, with_tombstones
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(os.path.join(data_dir, "sf0.001", "registry_changes.parquet"))
     land = tempfile.mkdtemp(prefix="land-changes-", dir="/tmp")
-    for i, part in enumerate(changes.randomSplit([1.0, 1.0, 1.0], seed=3)):
+    parts = [part.cache() for part in changes.randomSplit([1.0, 1.0, 1.0], seed=3)]
+    for i, part in enumerate(parts):
         _land(part, land, f"c{i}")
     run = tempfile.mkdtemp(prefix="run-changes-", dir="/tmp")
     stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", 1) \
         .option("pathGlobFilter", "*.parquet").parquet(land)
     start_change_feed(stream, os.path.join(run, "out"), os.path.join(run, "ck"), available_now=True).wait()
-    tombstones = spark.read.parquet(os.path.join(run, "out")).where("op = 'delete'").count()
-    assert tombstones > 0
+    feed = ChangeFeed(spark, os.path.join(run, "out"))
+    assert feed.table.read().where("tombstone").count() > 0
+    # After every trigger, the checksum kept from changed rows is that of all rows read so far.
+    for i, upto in enumerate([parts[0], parts[0].union(parts[1]), changes]):
+        assert feed.stored_checksum(i) == checksum(with_tombstones(upto)) == checksum(feed.table.read(i))
+    feed.verify(changes)
+    with pytest.raises(RuntimeError):
+        feed.verify(changes.where(F.col("change_seq") < changes.agg(F.max("change_seq")).first()[0]))
+    feed.table.add(3, feed.table.read().limit(1).withColumn("nome", F.lit("altered")))
+    store_once(spark.read.parquet(f"{run}/out/checksums/batch=2"), f"{run}/out/checksums/batch=3")
+    with pytest.raises(RuntimeError):
+        feed.verify()
     got = sorted(map(tuple, read_registry(spark, os.path.join(run, "out")).collect()))
     assert got == sorted(map(tuple, apply_changes(changes).collect()))
 

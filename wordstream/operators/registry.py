@@ -8,14 +8,13 @@ change decides whether, and with which values, it is present.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstream.functions.blank import is_blank, strip_white_space
 from wordstream.operators.sequences import dense_ids, with_previous
-from wordstream.session import exists, list_names, store_once
+from wordstream.session import exists, store_once
 
 FIELDS = ["nome", "email", "resumo"]
 RECORD_COLUMNS = ["id", *FIELDS]
@@ -157,32 +156,3 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
     """All records of a registry table that grows by batches."""
     return spark.read.schema(f"{APPENDED_SCHEMA}, batch bigint").parquet(table_dir)
 
-
-_VERSION = re.compile(r"^version=(\d+)$")
-
-
-def current_version(spark: SparkSession, table_dir: str) -> int:
-    """Number of the newest version folder of a versioned table (0 if none)."""
-    found = [int(m.group(1)) for m in map(_VERSION.match, list_names(spark, table_dir)) if m]
-    return max(found, default=0)
-
-
-def read_version(spark: SparkSession, table_dir: str, schema: str, version: int | None = None) -> DataFrame:
-    """A version of a versioned registry table (the newest by default)."""
-    version = current_version(spark, table_dir) if version is None else version
-    return spark.read.schema(schema).parquet(os.path.join(table_dir, f"version={version}"))
-
-
-def merge_into(spark: SparkSession, table_dir: str, changes: DataFrame,
-               schema: str = "id bigint, nome string, email string, resumo string") -> str:
-    """Merge ``changes`` into the registry table at ``table_dir``.
-
-    The table keeps numbered versions; a merge reads the newest and writes the
-    next, so readers never see a half-written table and earlier versions stay
-    readable.  Merging the same changes again writes an identical version.
-    """
-    version = current_version(spark, table_dir)
-    merged = merge_changes(read_version(spark, table_dir, schema, version), changes)
-    target = os.path.join(table_dir, f"version={version + 1}")
-    store_once(merged, target)
-    return target

@@ -21,7 +21,7 @@ from wordstream.streaming.late_data import OnTimeCounts, start_on_time_counts
 from wordstream.streaming.line_stats import read_line_stats, start_line_stats
 from wordstream.streaming.outbox import read_outbox, start_outbox
 from wordstream.streaming.raw_table import read_raw, start_raw_landing, stream_raw
-from wordstream.streaming.registry_feed import read_last_changes, start_change_feed
+from wordstream.streaming.registry_feed import ChangeFeed, start_change_feed
 from wordstream.streaming.signup_flow import SignupFlow, start_signup_flow
 from wordstream.streaming.text_stats import read_text_stats, start_text_stats
 
@@ -75,11 +75,16 @@ def approx_heavy_hitters_stream(spark: SparkSession, folder: str, phi: float = 0
 
 
 def registry_changes_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the change feed as a stream; the last change of every id, deletes as tombstones."""
+    """Apply the change feed as a stream; the last change of every id, deletes as tombstones.
+
+    Fails if the table differs from the result of the whole feed at once.
+    """
     run = run_dir(spark, "registry_changes")
     start_change_feed(stream_parquet(spark, table_path(folder, "registry_changes"), CHANGE_SCHEMA),
                       os.path.join(run, "sink"), os.path.join(run, "checkpoint"), available_now=True).wait()
-    return read_last_changes(spark, os.path.join(run, "sink"))
+    feed = ChangeFeed(spark, os.path.join(run, "sink"))
+    feed.verify(read_table(spark, folder, "registry_changes"))
+    return feed.table.read().withColumnRenamed("tombstone", "deleted")
 
 
 def signup_flow_job(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:

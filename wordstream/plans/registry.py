@@ -12,7 +12,8 @@ from wordstream.functions.labels import utc_day
 from wordstream.operators import gateway as gw
 from wordstream.operators import registry as reg
 from wordstream.session import run_dir, store_once
-from wordstream.sources.tables import REGISTRY_SCHEMA, read_table
+from wordstream.sources.tables import read_table
+from wordstream.streaming.registry_feed import merge_feed, registry_table
 
 # Default moment of the registry as-of query (UTC).
 DEFAULT_AS_OF = dt.datetime(2026, 5, 7, 0, 0, 0)
@@ -48,10 +49,10 @@ def apply_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Store the snapshot as a registry table and merge the whole change feed into it; the new table."""
-    table = os.path.join(run_dir(spark, "merge"), "registry")
-    store_once(_registry(spark, folder), os.path.join(table, "version=1"))
-    reg.merge_into(spark, table, _changes(spark, folder))
-    return reg.read_version(spark, table, REGISTRY_SCHEMA)
+    table = registry_table(spark, os.path.join(run_dir(spark, "merge"), "registry"))
+    table.start(_registry(spark, folder))
+    merge_feed(table, _changes(spark, folder), 0)
+    return table.read()
 
 
 def registry_as_of(spark: SparkSession, folder: str, moment=DEFAULT_AS_OF) -> DataFrame:

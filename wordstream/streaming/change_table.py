@@ -61,6 +61,11 @@ class ChangeTable:
         """Whether the changes of a batch are there."""
         return exists(self.spark, f"{self.path}/changes/batch={batch}")
 
+    def added(self, batch: int) -> DataFrame:
+        """The rows that a batch added or replaced."""
+        return self.spark.read.schema(f"{self.schema}, deleted boolean").parquet(f"{self.path}/changes/batch={batch}") \
+            .where("NOT deleted").select(self.columns)
+
     def _changes(self, after: int, upto: int, parts: list[int] | None = None) -> DataFrame | None:
         """The last change of every key in the batches after ``after``."""
         batches = [n for n in self._numbers("changes", "batch=") if after < n <= upto]

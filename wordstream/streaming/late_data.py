@@ -85,22 +85,22 @@ class OnTimeCounts:
                                         (F.min("reached") - self.delay).alias("passed")).first()
         return None if row.silent else row.passed
 
-    def _close(self, batch: int, earlier, now) -> None:
+    def _close(self, batch: int, earlier, now, counted: int | None = None) -> None:
         """Append the counts of the windows that ended after ``earlier`` and up to ``now``."""
         ended = F.lit(False) if now is None else F.col("window_end") <= F.lit(now)
         if earlier is not None:
             ended &= F.col("window_end") > F.lit(earlier)
-        store_once(self.counts.read(batch).where(ended), f"{self.out_dir}/closed/batch={batch}")
+        store_once(self.counts.read(batch if counted is None else counted).where(ended), f"{self.out_dir}/closed/batch={batch}")
 
     def end_of_input(self) -> None:
         """Close the windows that end a window before the largest time of all, when no more records will come."""
         done = max(int(n[6:]) for n in list_names(self.spark, f"{self.out_dir}/progress") if n.startswith("batch="))
         last = self._progress(done).agg(F.max("reached") - self.delay).first()[0]
-        self._close(done + 1, self._passed(done), last)
+        self._close(-1, self._passed(done), last, done)
 
     def closed(self) -> DataFrame:
         """The counts of all closed windows."""
-        return self.spark.read.schema(COUNT_SCHEMA).parquet(f"{self.out_dir}/closed")
+        return self.spark.read.schema(COUNT_SCHEMA).parquet(f"{self.out_dir}/closed").drop("batch")
 
 
 def start_on_time_counts(records: DataFrame, partitions: DataFrame, out_dir: str, checkpoint_dir: str, size: int = 3600,

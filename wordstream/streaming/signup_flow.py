@@ -21,17 +21,16 @@ from wordstream.operators.replay import replay_changes, user_messages
 from wordstream.operators.report import share_of_total
 from wordstream.operators.tokens import explode_tokens
 from wordstream.session import exists, list_names, store_once
-from wordstream.sources.tables import RECORD_SCHEMA, REGISTRY_SCHEMA
+from wordstream.sources.tables import RECORD_SCHEMA
 from wordstream.streaming.change_table import ChangeTable
 from wordstream.streaming.outbox import OUTBOX_SCHEMA
+from wordstream.streaming.registry_feed import registry_table
 from wordstream.streaming.runner import QueryGroup, trigger_options
 
 COUNT_KEY = ["statistic", "window_start", "value"]
 COUNT_SCHEMA = "statistic string, window_start timestamp, window_end timestamp, value string, n bigint"
 REPORT_SCHEMA = ("window_start timestamp, window_end timestamp, initial string, n bigint, share double, "
                  "share_label string")
-# Ids that share a part of the registry.
-ID_RANGE = 1 << 20
 
 
 class SignupFlow:
@@ -40,7 +39,7 @@ class SignupFlow:
     def __init__(self, spark: SparkSession, out_dir: str, size: int = 3600):
         day = F.floor(F.unix_micros("window_start") / 86_400_000_000)
         self.spark, self.out_dir, self.size = spark, out_dir, size
-        self.registry = ChangeTable(spark, f"{out_dir}/registry", REGISTRY_SCHEMA, ["id"], F.floor(F.col("id") / ID_RANGE))
+        self.registry = registry_table(spark, f"{out_dir}/registry")
         self.counts = ChangeTable(spark, f"{out_dir}/counts", COUNT_SCHEMA, COUNT_KEY, day)
         self.report = ChangeTable(spark, f"{out_dir}/report", REPORT_SCHEMA, ["window_start", "initial"], day)
 
