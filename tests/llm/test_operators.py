@@ -302,3 +302,41 @@ def test_remembered_words_encode_like_whole_texts():
     words = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), memo_words=5000)
     for at in range(0, len(texts), 100):
         assert words.encode(texts[at:at + 100]) == words._ids(texts[at:at + 100])
+
+
+def test_long_units_and_words_are_not_remembered():
+    long = "字" * 500
+    words, units = packing.WordEncoder(tokenizer("word_bpe_49k.json")), token_trees.UnitCounter(tokenizer("byte_bpe_50k.json"))
+    texts = [f"short {long}", f"{long}, again {long}!"]
+    assert words.encode(texts) == words.encode(texts)
+    assert units.counts([long, "a", long]) == units.counts([long, "a", long])
+    assert max(map(len, [*words.memo, *units.memo])) <= 64
+
+
+def test_an_edit_after_a_long_insertion_touches_few_characters():
+    count = token_trees.counter(tokenizer("byte_bpe_50k.json"))
+    text = "some words here " * 200
+    tree = token_trees.TokenTree.of(text, count)
+    text, _ = tree.edit(text, 100, 120, "more and more " * 9_000, count)
+    text, encoded = tree.edit(text, 60_000, 60_001, "x", count)
+    assert encoded < 4 * token_trees.LEAF
+    assert tree.tokens[1] == sum(n for _, n in token_trees.leaves_of(text, count)) and tree.chars[1] == len(text)
+
+
+@pytest.mark.parametrize("size", [100_000, 10 ** 8, 10 ** 12])
+def test_large_components_are_compared_exactly(spark, size):
+    rows = [(i, [float(size + i), float(size - 7 * i), 3.0]) for i in range(12)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = topk.nearest(vectors, vectors.where("id = 3"), k=4).orderBy("rank").collect()
+    product = lambda a, b: min(sum(int(x) * int(y) for x, y in zip(a, b)), 2 ** 63 - 1)
+    best = sorted((-sum(int(x) * int(y) for x, y in zip(rows[3][1], v)), i) for i, v in rows if i != 3)[:4]
+    assert [(r.id, r.score) for r in found if size < 10 ** 12] == [(i, -s) for s, i in best if size < 10 ** 12]
+    assert all(r.score == product(rows[3][1], rows[r.id][1]) for r in found)
+
+
+def test_short_words_and_long_lists_of_exceptions():
+    words = toxicity.Lexicon({"zog ": 2.0, "trash": 1.0, "can ": 1.0})
+    hits = lambda text: round(np.expm1(words.features(text)[0]), 6)
+    assert [hits(t) for t in ("a zog", "zog! Zogs", "zogs", "trash can", "trash, can trash can")] == [2, 2, 0, 0, 2]
+    # Every hit looks up its phrase in a sorted list: 60,000 words take about as many steps.
+    assert hits("trash can " * 30_000 + "trash") == 1

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from wordstream.llm.common import numbered, read, saved, text_or_empty
 
 MEMO_WORDS = 1_000_000
+# Longer words are encoded again each time, so that the remembered ones fit in memory.
+MEMO_CHARS = 64
 #: A special token of the vocabulary, put between words that are encoded together.
 BETWEEN = "<|startoftext|>"
 #: What may surround a word without changing its tokens. An apostrophe can start a contraction.
@@ -89,7 +91,12 @@ class WordEncoder:
                 learn(words[at:at + 2_000])
         get = self.memo.__getitem__
         self.memo.update([(word, get(a) + get(b) + get(c)) for word, (a, b, c) in parts.items()])
-        return [b"".join(map(get, words)) for words in split]
+        encoded = [b"".join(map(get, words)) for words in split]
+        if max(map(len, new), default=0) > MEMO_CHARS:
+            for word in new | apart:
+                if len(word) > MEMO_CHARS:
+                    del self.memo[word]
+        return encoded
 
 
 def encoder(path: str, memo_words: int = MEMO_WORDS) -> WordEncoder:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wordstream.llm.common import text_or_empty
 
 LEAF = 256
-MEMO_UNITS = 1_000_000
+# Units whose counts are remembered, and the characters that such a unit has at most.
+MEMO_UNITS, MEMO_CHARS = 1_000_000, 64
 SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Pre-tokens of byte-level vocabularies may start with white space but never
 #: go from another character into it, so a text can be cut there.
@@ -39,7 +40,11 @@ class UnitCounter:
             self.memo, new = {}, list(set(units))
         for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.memo[unit] = len(found.ids)
-        return list(map(self.memo.__getitem__, units))
+        found = list(map(self.memo.__getitem__, units))
+        for unit in new:
+            if len(unit) > MEMO_CHARS:
+                del self.memo[unit]
+        return found
 
 
 def counter(path: str) -> UnitCounter:
@@ -113,6 +118,12 @@ class TokenTree:
             last, at = self.find(high)
             high = at + self.chars[last]
         region = after[low:high + grown]
+        if len(region) > 2 * LEAF:
+            # Cut into leaves of normal size, so that the next edit here touches few of them.
+            held = list(zip(self.chars, self.tokens))
+            kept = lambda a, b: [leaf for leaf in held[a:b] if leaf[0]]
+            self.__init__(kept(self.width, first) + leaves_of(region, count) + kept(last + 1, 2 * self.width))
+            return after, len(region)
         for leaf in range(first + 1, last + 1):
             if self.chars[leaf]:
                 self.put(leaf, 0, 0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordstream.llm.common import read, saved
 
 LEAF = 128
+LARGEST = 2 ** 63 - 1
 
 
 class BoxTree:
@@ -78,16 +79,22 @@ class BoxTree:
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """Whole numbers as doubles where every product is exact in them, else as
-    Python's; shorter vectors end in zeros."""
+    """Whole numbers as doubles; shorter vectors end in zeros."""
     out = np.zeros((len(vectors), width))
     for i, v in enumerate(vectors):
         out[i, :len(v)] = v
     return out
 
 
-def _exact(points: np.ndarray, queries: np.ndarray) -> bool:
-    return np.abs(points).max(initial=0) * np.abs(queries).max(initial=0) * max(points.shape[1], 1) < 2.0 ** 53
+def _exact(points: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as doubles where every product is exact in them, else as 64-bit or Python's whole numbers."""
+    most = np.abs(points).max(initial=0) * np.abs(queries).max(initial=0) * max(points.shape[1], 1)
+    if most < 2.0 ** 53:
+        return points, queries
+    if most < 2.0 ** 62:
+        return points.astype(np.int64), queries.astype(np.int64)
+    whole = np.frompyfunc(int, 1, 1)
+    return whole(points), whole(queries)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 8192,
@@ -98,7 +105,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int
     none null).  Returns ``query_id``, ``rank``, ``id``, ``score``; a query's own
     id is left out and ties go to the smaller id.  Ids may repeat: every query
     row gets ``k`` rows of its own, every row of ``vectors`` can take a place,
-    and all rows with the query's id are left out.
+    and all rows with the query's id are left out.  A score beyond 64 bits counts
+    as the largest (or smallest) one.
 
     Vectors are dealt into shards and queries into blocks of bounded size, and
     each pair is one group: its task builds the shard's tree and searches the
@@ -118,11 +126,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int
         if len(block) and len(shard):
             width = max(block["vector"].str.len().max(), shard["vector"].str.len().max())
             asked, points = _matrix(block["vector"], width), _matrix(shard["vector"], width)
-            if not _exact(points, asked):
-                raise ValueError("components are too large for exact scores in double precision")
+            points, asked = _exact(points, asked)
             tree = BoxTree(shard["id"].to_numpy(), points)
             for query, row, own, bound in zip(asked, block["row"], block["id"], tree.bounds(asked)):
-                found += [(row, own, -i, int(s)) for s, i in tree.search(query, own, bound, k)]
+                found += [(row, own, -i, max(min(int(s), LARGEST), -LARGEST)) for s, i in tree.search(query, own, bound, k)]
         return pd.DataFrame(found, columns=["row", "query_id", "id", "score"]).astype("int64")
 
     found = (left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import string
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -38,8 +39,15 @@ def fold(text: str) -> str:
     return f" {text.lower().translate(FOLD)} "
 
 
+def entries(word: str) -> list[str]:
+    """What a word can be found by: its beginnings, or the whole word and a space where it is shorter."""
+    if len(word) < MIN_PREFIX:
+        return [f"{word} "]
+    return [word[:n] for n in range(MIN_PREFIX, min(len(word), MAX_PREFIX) + 1)]
+
+
 class Lexicon:
-    """Word beginnings with weights, and phrases in which they do not count."""
+    """Word beginnings and short words with weights, and phrases in which they do not count."""
 
     def __init__(self, weights: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS):
         self.automaton = ahocorasick.Automaton()
@@ -52,15 +60,23 @@ class Lexicon:
     def features(self, text: str) -> tuple[float, float]:
         """Weight of all hits, and the same per hundred words, both as log(1 + x)."""
         folded = fold(text)
-        hits, excepted = [], []
+        hits, starts, ends = [], [], []
         for end, (length, weight) in self.automaton.iter(folded):
-            (excepted if weight is None else hits).append((end - length, end, weight))
-        total = sum(w for s, e, w in hits if not any(a <= s and e <= b for a, b, _ in excepted))
+            if weight is None:
+                starts.append(end - length)
+                ends.append(end)
+            else:
+                hits.append((end - length, end - (folded[end] == " "), weight))
+        # Phrases come by rising end: the earliest start among those that end no sooner than a hit decides.
+        for i in range(len(starts) - 2, -1, -1):
+            starts[i] = min(starts[i], starts[i + 1])
+        starts.append(len(folded))
+        total = sum(w for start, end, w in hits if starts[bisect_left(ends, end)] > start)
         return (math.log1p(total), math.log1p(100 * total / max(len(folded.split()), 1))) if total else (0.0, 0.0)
 
 
 def word_beginnings(rows: DataFrame) -> DataFrame:
-    """Per word beginning: documents with it and uses of it, by label.
+    """Per word beginning or short word: documents with it and uses of it, by label.
 
     ``rows`` has ``text`` and ``label`` (0 or 1).  The beginning ``""`` counts
     the documents and words of each label.
@@ -75,8 +91,8 @@ def word_beginnings(rows: DataFrame) -> DataFrame:
                 words = fold(text).split()
                 own[""] = len(words)
                 for word in words:
-                    for n in range(MIN_PREFIX, min(len(word), MAX_PREFIX) + 1):
-                        own[word[:n]] += 1
+                    for entry in entries(word):
+                        own[entry] += 1
                 for key, uses in own.items():
                     entry = found[key]
                     entry[label] += 1
