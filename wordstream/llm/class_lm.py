@@ -188,7 +188,6 @@ def exchange_classes(pairs: DataFrame, units: int, classes: int, rounds: int) ->
     the class that suits it best, given the class pairs of the round before.
     Unit 0, the end of a text, keeps class 0 for itself.
     """
-    pairs = saved(pairs, "unit-pairs")
     both = pairs.select(F.col("left").alias("unit"), F.col("right").alias("other"), "n", F.lit(False).alias("second")) \
         .unionByName(pairs.select(F.col("right").alias("unit"), F.col("left").alias("other"), "n", F.lit(True).alias("second")))
     listed = F.collect_list(F.struct("other", "n", "second"))
