@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordstream.functions.labels import date_label, share, share_label
+from wordstream.operators.sequences import top_k_per_group
 
 
 def share_of_total(slices: DataFrame, group: str, amount: str = "amount") -> DataFrame:
@@ -31,6 +32,29 @@ def report_slices(slices: DataFrame) -> DataFrame:
                          "label", "amount", "share", "share_label")
 
 
+def balanced_labels(slices: DataFrame) -> DataFrame:
+    """Per slice, a percentage label; the labels of a report add up to exactly 100.0 %.
+
+    Every slice first gets its share rounded down to a tenth of a percent.  The
+    tenths that are missing go to the slices that lost most, equal ones by slice
+    number.  At most 1000 can be missing, so only that many candidates of a report
+    are ever ranked in one task.  Amounts below zero count as missing ones.
+    """
+    rows = slices.select("report_id", "slice_no", "label", "amount").dropDuplicates(["report_id", "slice_no"])
+    rows = rows.withColumn("__part", F.when(F.col("amount") >= 0, F.col("amount").cast("decimal(38,0)") * 1000))
+    totals = rows.groupBy("report_id").agg((F.sum("__part") / 1000).cast("decimal(38,0)").alias("__total"))
+    rows = rows.join(totals.where("__total > 0"), "report_id", "left")
+    rows = rows.withColumn("__lost", F.expr("__part % __total")).withColumn("__tenths", F.expr("__part div __total"))
+    missing = rows.groupBy("report_id").agg((1000 - F.sum("__tenths")).alias("__missing"))
+    ranked = top_k_per_group(rows.where("__lost > 0").select("report_id", "slice_no", "__lost"), ["report_id"],
+                             [F.desc("__lost"), "slice_no"], 1000, "__place", salt_on="slice_no")
+    raised = ranked.join(missing, "report_id").where("__place <= __missing").select("report_id", "slice_no", F.lit(1).alias("__more"))
+    rows = rows.join(raised, ["report_id", "slice_no"], "left")
+    tenths = F.col("__tenths") + F.coalesce("__more", F.lit(0))
+    label = F.concat(F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"), F.lit("%"))
+    return rows.select("report_id", "slice_no", "label", "amount", label.alias("share_label"))
+
+
 def new_report_id() -> str:
     """A random 32-digit hex id naming one report run."""
     return uuid.uuid4().hex
