@@ -12,25 +12,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordstream.functions.codecs import payload_text
 from wordstream.session import run_dir
 from wordstream.sources.lines import stream_lines
 from wordstream.sources.tables import CHANGE_SCHEMA, REQUEST_SCHEMA, read_table, stream_parquet, table_path
-from wordstream.sources.topics import stream_topics
+from wordstream.sources.topics import read_topics, stream_topics
 from wordstream.streaming.heavy_hitters import read_heavy_hitters, start_heavy_hitters
 from wordstream.streaming.late_data import OnTimeCounts, start_on_time_counts
 from wordstream.streaming.line_stats import read_line_stats, start_line_stats
 from wordstream.streaming.outbox import read_outbox, start_outbox
-from wordstream.streaming.raw_table import read_raw, start_raw_landing, stream_raw
+from wordstream.streaming.progress import TriggerMetrics, read_metrics
+from wordstream.streaming.raw_table import file_times, last_day, read_raw, replay_from, start_raw_landing, stream_raw
 from wordstream.streaming.registry_feed import ChangeFeed, start_change_feed
 from wordstream.streaming.signup_flow import SignupFlow, start_signup_flow
+from wordstream.streaming.state_audit import audit_text_stats
 from wordstream.streaming.text_stats import read_text_stats, start_text_stats
 
 
-def _land(spark: SparkSession, folder: str, run: str, topics=None) -> str:
+def _land(spark: SparkSession, folder: str, run: str, topics=None, on_landed=None) -> str:
     """Land the records of ``topics`` once each; the raw table's folder."""
     raw = os.path.join(run, "raw")
     records = stream_topics(spark, table_path(folder, "topic_records"), topics)
-    start_raw_landing(records, raw, os.path.join(run, "landing"), available_now=True).wait()
+    start_raw_landing(records, raw, os.path.join(run, "landing"), available_now=True, on_landed=on_landed).wait()
     return raw
 
 
@@ -43,6 +46,38 @@ def text_stats_job(spark: SparkSession, folder: str, seconds: int = 3600, topics
     return out.select("statistic", "window_start", "window_end", "value", "n")
 
 
+def stream_progress_metrics(spark: SparkSession, folder: str, seconds: int = 3600, topics=None) -> DataFrame:
+    """Run the windowed statistics job; what each trigger read, skipped and counted, and what still waited."""
+    run = run_dir(spark, "progress")
+    source = table_path(folder, "topic_records")
+    metrics = TriggerMetrics(os.path.join(run, "metrics"), lambda: read_topics(spark, source, topics).count())
+    raw = _land(spark, folder, run, topics, metrics.record)
+    start_text_stats(stream_raw(spark, raw), os.path.join(run, "out"), os.path.join(run, "checkpoints"), seconds,
+                     available_now=True).wait()
+    return read_metrics(spark, metrics.path)
+
+
+def checkpoint_state_audit(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """Stop the windowed statistics job midway, restart it, and compare its state with its result tables."""
+    run = run_dir(spark, "state_audit")
+    raw = _land(spark, folder, run)
+    out, checkpoints = os.path.join(run, "out"), os.path.join(run, "checkpoints")
+    half = max(1, file_times(spark, raw).count() // 2)
+    first = start_text_stats(stream_raw(spark, raw, half), out, checkpoints, seconds)
+    first.wait_for_trigger()
+    first.stop()
+    start_text_stats(stream_raw(spark, raw), out, checkpoints, seconds, available_now=True).wait()
+    return audit_text_stats(spark, out, checkpoints)
+
+
+def replay_from_time(spark: SparkSession, folder: str, start=None, topics=None) -> DataFrame:
+    """Land the record table and read it again from ``start`` on (default: the newest record's day, UTC)."""
+    raw = _land(spark, folder, run_dir(spark, "replay"))
+    records = replay_from(spark, raw, last_day(spark, raw, topics) if start is None else start, topics)
+    return records.select("topic", "partition", "offset", "timestamp", payload_text(F.col("value")).alias("payload"),
+                          "start_offset")
+
+
 def line_stats_job(spark: SparkSession, folder: str, seconds: int = 10, show_preview: bool = False) -> DataFrame:
     """Run the per-batch line job over the line table; counts per statistic and batch."""
     run = run_dir(spark, "line_stats")

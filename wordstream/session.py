@@ -89,9 +89,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(target)
 
 
-def store_once(df: DataFrame, path: str, partition_by=()) -> None:
+def store_once(df: DataFrame, path: str, partition_by=(), rows_per_file: int = 0) -> None:
     """Write ``df`` as the folder ``path``, unless that folder is there already.
 
+    ``rows_per_file`` limits the rows of one file; 0 sets no limit.
+
     The rows are written to a hidden folder next to it, which then takes the
     name ``path``.  So the folder appears whole or not at all, and a batch that
     is run again after a crash adds no files: neither readers of the parent
@@ -102,6 +104,6 @@ def store_once(df: DataFrame, path: str, partition_by=()) -> None:
     if fs.exists(target):
         return
     attempt = os.path.join(os.path.dirname(path), f"_attempt-{uuid.uuid4().hex}")
-    df.write.partitionBy(*partition_by).parquet(attempt)
+    df.write.partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file).parquet(attempt)
     if not fs.rename(_hadoop_path(spark, attempt)[0], target):
         raise RuntimeError(f"could not move {attempt} to {path}")
