@@ -77,3 +77,31 @@ def test_preview_orders_keys(spark):
     assert [r.key for r in rows if r.statistic == "lengths"] == ["6", "8", "11"]
     words = [r.key for r in rows if r.statistic == "words"]
     assert words == ["", "B", "a", "b", "w00", "w01", "w02", "w03", "w04", "w05"]
+
+
+def test_repeated_records_are_read_once_without_a_shuffle_of_texts(spark, tmp_path):
+    from wordstream.operators.tokens import tokens_of_distinct
+    from wordstream.sources.topics import read_topics, read_topics_once
+    rows = [(utc(2024, 1, 1), text, topic, 0, i) for topic in ("chat", "user")
+            for i, text in enumerate(['{"resumo":"a"}', None, '{"resumo":"b c"}', ""])]
+    # The same records come again in the same file and in later ones.
+    for part in (rows + rows[:3], rows[2:5], rows[:1]):
+        records_frame(spark, part).select(*records_frame(spark, part).columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/t")
+    want = sorted(read_topics(spark, f"{tmp_path}/t").dropDuplicates().collect(), key=repr)
+    assert len(want) == len(rows)
+    for limit in (100, 1):
+        got = read_topics_once(spark, f"{tmp_path}/t", max_broadcast_keys=limit)
+        assert sorted(got.collect(), key=repr) == want
+    chat = read_topics_once(spark, f"{tmp_path}/t", ["chat"])
+    assert {r.topic for r in chat.collect()} == {"chat"} and chat.count() == 4
+    plan = tokens_of_distinct(chat)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(topic" in plan
+    assert not any("value#" in line for line in plan.splitlines() if "Exchange" in line)
+
+
+def test_shares_of_a_group_without_a_name_use_its_total(spark):
+    from wordstream.operators.report import share_of_total
+    slices = spark.createDataFrame([(None, 1), (None, 3), ("a", 5), ("a", None), ("z", 0)], "report string, amount long")
+    got = sorted((str(r.report), str(r.amount), r.total, r.share_label) for r in share_of_total(slices, "report").collect())
+    assert [(g[0], g[1], g[2]) for g in got] == [("None", "1", 4), ("None", "3", 4), ("a", "5", 5), ("a", "None", 5), ("z", "0", 0)]
+    assert got[-1][3] is None and got[3][3] is None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordstream.functions.labels import date_label, share, share_label
@@ -15,11 +15,11 @@ def share_of_total(slices: DataFrame, group: str, amount: str = "amount") -> Dat
     """Add ``total``, ``share`` and ``share_label`` per ``group``.
 
     The total sums the non-NULL amounts of the group; a NULL amount or a zero
-    total gives a NULL share and label.  Groups are small (one report or one
-    window), so the total is a window sum over the group.
+    total gives a NULL share and label.  Totals are aggregated and joined, so a
+    window's whole vocabulary never meets in one task.
     """
-    total = F.sum(amount).over(Window.partitionBy(group))
-    out = slices.withColumn("total", total)
+    totals = slices.groupBy(F.col(group).alias("__group")).agg(F.sum(amount).alias("total"))
+    out = slices.join(totals, F.col(group).eqNullSafe(F.col("__group")), "left").drop("__group")
     return out.withColumn("share", share(F.col(amount), F.col("total"))) \
               .withColumn("share_label", share_label(F.col(amount), F.col("total")))
 

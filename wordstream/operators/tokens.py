@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordstream.functions.codecs import SUMMARY_FIELD
 from wordstream.functions.text import split_tokens, token_initial, token_length
-from wordstream.operators.records import summarized
+from wordstream.operators.records import summarized, with_summary
 from wordstream.sources.topics import RECORD_KEY
 
 
@@ -24,6 +24,11 @@ def explode_tokens(df: DataFrame, text: str = "summary", keep=None, position: bo
     return df.select(*keep, F.explode(split_tokens(F.col(text))).alias("token"))
 
 
+def tokens_of_distinct(records: DataFrame, field: str = SUMMARY_FIELD, keep=("topic", "timestamp")) -> DataFrame:
+    """Tokens of records that hold each record once, with the chosen record columns."""
+    return explode_tokens(with_summary(records, field), keep=list(keep))
+
+
 def record_tokens(records: DataFrame, field: str = SUMMARY_FIELD, keep=("topic", "timestamp")) -> DataFrame:
     """Tokens of every distinct record, with the chosen record columns."""
     return explode_tokens(summarized(records, field), keep=list(keep))

@@ -10,43 +10,48 @@ from pyspark.sql import functions as F
 from wordstream.operators.counts import newest_first, windowed_counts, windowed_statistics
 from wordstream.operators.records import decode_payloads, extract_summaries as summaries_of
 from wordstream.operators.records import distinct_records, quarantine_malformed, repaired_summaries, with_summary
-from wordstream.operators.tokens import explode_tokens, record_tokens, token_stream as tokens_of
+from wordstream.operators.tokens import explode_tokens, token_stream as tokens_of, tokens_of_distinct
 from wordstream.plans.traffic import late_flags
 from wordstream.session import run_dir, store_once
 from wordstream.sources.tables import table_path
-from wordstream.sources.topics import RECORD_KEY, read_topics
+from wordstream.sources.topics import RECORD_KEY, read_topics, read_topics_once
 
 
 def _records(spark: SparkSession, folder: str, topics=None) -> DataFrame:
     return read_topics(spark, table_path(folder, "topic_records"), topics)
 
 
+def distinct_tokens(spark: SparkSession, folder: str, topics=None, keep=("topic", "timestamp")) -> DataFrame:
+    """Tokens of the record table, each record once, without a shuffle of texts."""
+    return tokens_of_distinct(read_topics_once(spark, table_path(folder, "topic_records"), topics), keep=keep)
+
+
 def windowed_word_counts(spark: SparkSession, folder: str, seconds: int = 3600, topics=None) -> DataFrame:
     """How often each token was used in each window, newest window first."""
-    tokens = record_tokens(_records(spark, folder, topics))
+    tokens = distinct_tokens(spark, folder, topics)
     return newest_first(windowed_counts(tokens, "words", seconds, value_name="token"), "token")
 
 
 def windowed_initial_counts(spark: SparkSession, folder: str, seconds: int = 3600, topics=None) -> DataFrame:
     """Tokens per window starting with upper-case S, P or R, newest window first."""
-    tokens = record_tokens(_records(spark, folder, topics))
+    tokens = distinct_tokens(spark, folder, topics)
     return newest_first(windowed_counts(tokens, "initials", seconds, value_name="initial"), "initial")
 
 
 def windowed_length_counts(spark: SparkSession, folder: str, seconds: int = 3600, topics=None) -> DataFrame:
     """Tokens per window of 6, 8 or 11 code points (length as text), newest first."""
-    tokens = record_tokens(_records(spark, folder, topics))
+    tokens = distinct_tokens(spark, folder, topics)
     return newest_first(windowed_counts(tokens, "lengths", seconds, value_name="length"), "length")
 
 
 def windowed_statistics_table(spark: SparkSession, folder: str, seconds: int = 3600, topics=None) -> DataFrame:
     """All three windowed statistics in one table: statistic, window, value, n."""
-    return windowed_statistics(record_tokens(_records(spark, folder, topics)), seconds)
+    return windowed_statistics(distinct_tokens(spark, folder, topics), seconds)
 
 
 def topic_word_counts(spark: SparkSession, folder: str, seconds: int = 3600, topics=None) -> DataFrame:
     """Windowed word counts kept apart per topic."""
-    tokens = record_tokens(_records(spark, folder, topics))
+    tokens = distinct_tokens(spark, folder, topics)
     counts = windowed_counts(tokens, "words", seconds, value_name="token", by=("topic",))
     return counts.select("topic", "window_start", "window_end", "token", "n")
 
@@ -56,7 +61,7 @@ def sliding_window_word_counts(spark: SparkSession, folder: str, seconds: int =
     """Word counts over overlapping windows of ``seconds`` every ``slide`` seconds."""
     if seconds % slide:
         raise ValueError("the window size must be a multiple of the slide")
-    tokens = record_tokens(_records(spark, folder, topics))
+    tokens = distinct_tokens(spark, folder, topics)
     return windowed_counts(tokens, "words", seconds, slide, value_name="token")
 
 
@@ -103,7 +108,7 @@ def quarantine_repair_job(spark: SparkSession, folder: str, seconds: int = 3600)
 
 def word_length_histogram(spark: SparkSession, folder: str, topics=None) -> DataFrame:
     """Token count per topic and token length, every length included."""
-    tokens = record_tokens(_records(spark, folder, topics), keep=("topic",))
+    tokens = distinct_tokens(spark, folder, topics, keep=("topic",))
     return (tokens.groupBy("topic", F.length("token").alias("length"))
             .agg(F.count(F.lit(1)).alias("n")))
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from wordstream.sources.tables import RECORD_SCHEMA, stream_parquet
 
 RECORD_KEY = ["topic", "partition", "offset"]
+# Up to this many repeated records, their keys are broadcast (some 50 MB).
+MAX_BROADCAST_KEYS = 500_000
 
 
 def _only_topics(records: DataFrame, topics) -> DataFrame:
@@ -31,6 +33,29 @@ def read_topics(spark: SparkSession, path: str, topics=None) -> DataFrame:
     return _only_topics(records, topics)
 
 
+def read_topics_once(spark: SparkSession, path: str, topics=None,
+                     max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Like :func:`read_topics`, but a record whose row repeats comes once.
+
+    Few records repeat, so payloads are not shuffled to find them: a pass over
+    the keys alone counts the repeated ones and names one place (file and row) for
+    each.  Of these records, only the row at that place is read.  With more than
+    ``max_broadcast_keys`` repeated records, whole rows are compared instead.
+    """
+    records = read_topics(spark, path, topics)
+    # A number for every place; only copies of the same record are told apart by it.
+    placed = records.withColumn("__place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    repeated = placed.groupBy(*RECORD_KEY).agg(F.min("__place").alias("__kept"), F.count(F.lit(1)).alias("__copies")) \
+        .where("__copies > 1").drop("__copies")
+    found = repeated.count()
+    if found == 0:
+        return records
+    if found > max_broadcast_keys:
+        return records.dropDuplicates()
+    return placed.join(F.broadcast(repeated), RECORD_KEY, "left") \
+        .where("__kept IS NULL OR __kept = __place").select(records.columns)
+
+
 def stream_topics(spark: SparkSession, path: str, topics=None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Records of ``topics`` as a stream over a landing folder of record files."""
