@@ -27,4 +27,5 @@ def test_topic_filter_and_columns_reach_the_scan(spark, data_dir):
     df = text_stats.windowed_word_counts(spark, os.path.join(data_dir, "sf0.001"), topics=["user"])
     plan = _plan(df)
     assert "EqualTo(topic,user)" in plan.split("PushedFilters:")[1].split("]")[0]
-    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,timestamp:timestamp>" in plan
+    # No record of this table's topic repeats, so the keys aren't read with the texts.
+    assert "ReadSchema: struct<value:binary,topic:string,timestamp:timestamp>" in plan
