@@ -66,6 +66,36 @@ def summary_text(value: Column, field: str = SUMMARY_FIELD) -> Column:
     return json_object(payload_text(value), f"`{field}`: string")[field]
 
 
+def _type_name(schema: Column) -> Column:
+    """JSON's name for the type that ``schema_of_variant`` gives a value."""
+    return (F.when(schema.isin("STRING", "BOOLEAN"), F.lower(schema)).when(schema == "VOID", F.lit("null"))
+            .when(schema.startswith("OBJECT"), F.lit("object")).when(schema.startswith("ARRAY"), F.lit("array"))
+            .otherwise(F.lit("number")))
+
+
+def member_types(text: Column) -> Column:
+    """The members at the top level of a JSON object, as an array of ``(member, type)``.
+
+    A pair comes once, even where the object repeats it.  Types are ``string``,
+    ``number``, ``boolean``, ``null``, ``object`` and ``array``.  ``text`` must be
+    an object; see :func:`json_object`.
+    """
+    typed = F.transform(F.map_entries(F.from_json(text, "map<string,variant>")), lambda e: F.struct(
+        e["key"].alias("member"), _type_name(F.schema_of_variant(e["value"])).alias("type")))
+    # Variants refuse an object with a repeated name below the top level.  Such a payload is read as
+    # texts; a value is a string if the payload, written compactly, holds it in quotes after its name.
+    compact = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string")["v"]
+    quoted = lambda e: F.to_json(F.create_map(e["key"], e["value"])).substr(F.lit(2), F.length(
+        F.to_json(F.create_map(e["key"], e["value"]))) - 2)
+    first = lambda e: F.substring(e["value"], 1, 1)
+    told = F.transform(F.map_entries(F.from_json(text, "map<string,string>")), lambda e: F.struct(
+        e["key"].alias("member"),
+        F.when(e["value"].isNull(), "null").when(F.contains(compact, quoted(e)), "string")
+        .when(first(e) == "{", "object").when(first(e) == "[", "array")
+        .when(e["value"].isin("true", "false"), "boolean").otherwise("number").alias("type")))
+    return F.array_distinct(F.coalesce(typed, told))
+
+
 def record_struct(text: Column) -> Column:
     """A registry record parsed from JSON text: id BIGINT plus three strings."""
     return json_object(text, "id: bigint, nome: string, email: string, resumo: string")

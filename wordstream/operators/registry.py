@@ -117,6 +117,20 @@ def delete_by_text(registry: DataFrame, targets: DataFrame) -> DataFrame:
     return registry.join(named, "id", "left_anti")
 
 
+def recovered_registry(users: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The registry as its published messages and the delete requests tell it.
+
+    ``users`` are decoded sign-up messages with an ``id``; the latest one of an id
+    decides, whole.  ``deletes`` name a ``target_id``; one at or after that
+    message's time removes the record.
+    """
+    order = ["timestamp", "partition", "offset"]
+    last = users.groupBy("id").agg(F.max(F.struct(*order, *FIELDS)).alias("m")).select("id", "m.*")
+    gone = deletes.groupBy(F.col("target_id").alias("id")).agg(F.max("received_at").alias("__gone"))
+    return last.join(gone, "id", "left").where("__gone IS NULL OR __gone < timestamp").select(
+        *RECORD_COLUMNS, F.col("timestamp").alias("registered_at"))
+
+
 def number_signups(registry: DataFrame, signups: DataFrame, order=("received_at", "request_id")) -> DataFrame:
     """Sign-ups as registry records, with ids following the largest id, in ``order``."""
     top = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__m"))

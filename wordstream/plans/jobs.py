@@ -24,6 +24,7 @@ from wordstream.streaming.outbox import read_outbox, start_outbox
 from wordstream.streaming.progress import TriggerMetrics, read_metrics
 from wordstream.streaming.raw_table import file_times, last_day, read_raw, replay_from, start_raw_landing, stream_raw
 from wordstream.streaming.registry_feed import ChangeFeed, start_change_feed
+from wordstream.streaming.rollup import RolledCounts, start_rolled_counts
 from wordstream.streaming.signup_flow import SignupFlow, start_signup_flow
 from wordstream.streaming.state_audit import audit_text_stats
 from wordstream.streaming.text_stats import read_text_stats, start_text_stats
@@ -150,3 +151,11 @@ def closed_window_counts(spark: SparkSession, folder: str, seconds: int = 3600)
     job = _on_time_counts(spark, folder, seconds)
     job.end_of_input()
     return job.closed()
+
+
+def result_table_rollup(spark: SparkSession, folder: str, seconds: int = 3600, recent_days: int = 2) -> DataFrame:
+    """Running word counts per window, with the windows of past days merged into daily ones."""
+    run = run_dir(spark, "rollup")
+    start_rolled_counts(stream_raw(spark, _land(spark, folder, run)), os.path.join(run, "out"),
+                        os.path.join(run, "checkpoint"), seconds, recent_days, available_now=True).wait()
+    return RolledCounts(spark, os.path.join(run, "out"), seconds, recent_days).table.read()

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from wordstream.functions.labels import utc_day
 from wordstream.operators import gateway as gw
 from wordstream.operators import registry as reg
+from wordstream.operators.notifications import decode_user_records
+from wordstream.plans.traffic import duplicate_payloads
 from wordstream.session import run_dir, store_once
-from wordstream.sources.tables import read_table
+from wordstream.sources.tables import read_table, table_path
+from wordstream.sources.topics import RECORD_KEY, read_topics_once
 from wordstream.streaming.registry_feed import merge_feed, registry_table
 
 # Default moment of the registry as-of query (UTC).
@@ -140,3 +143,20 @@ def registration_retention(spark: SparkSession, folder: str) -> DataFrame:
                .withColumn("remaining", F.col("registered") - gone)
     return rows.select("cohort_day", "day_no", "registered", "remaining",
                        (F.col("remaining") / F.col("registered")).alias("retention"))
+
+
+def registry_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild a lost registry from topic ``user`` and the delete requests; the table it writes.
+
+    Payloads that can't be read go to a quarantine table next to it.  A producer's
+    retries don't count as later messages.
+    """
+    run = run_dir(spark, "recovery")
+    table, quarantine = os.path.join(run, "registry"), os.path.join(run, "quarantine")
+    messages = read_topics_once(spark, table_path(folder, "topic_records"), ["user"])
+    users = decode_user_records(messages, keep=["value"])
+    store_once(users.where("corrupt").select(*RECORD_KEY, "timestamp", "value"), quarantine)
+    fresh = users.where("id IS NOT NULL").join(duplicate_payloads(spark, folder, topics=["user"]), RECORD_KEY, "left_anti")
+    found = reg.recovered_registry(fresh, gw.delete_targets(read_table(spark, folder, "gateway_requests")))
+    store_once(found, table)
+    return spark.read.schema(found.schema).parquet(table)

@@ -6,16 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordstream.functions.codecs import payload_text, with_json_object
+from wordstream.functions.codecs import member_types, payload_text, with_json_object
 from wordstream.functions.text import split_tokens
 from wordstream.functions.windows import bucket_start, time_window
 from wordstream.operators.records import distinct_records, summarized
-from wordstream.operators.sequences import session_spans, with_previous, with_running_max_before
+from wordstream.operators.sequences import session_spans, with_previous, with_running_max_before, with_running_sum
 from wordstream.sources.tables import table_path
-from wordstream.sources.topics import RECORD_KEY, read_topics
+from wordstream.sources.topics import RECORD_KEY, read_topics, read_topics_once
 
 # Offsets per bucket when walking a topic partition in offset order.
 OFFSET_BUCKET = 1 << 16
+# Delays, in microseconds, that are counted together before the delays of a topic are summed up.
+DELAY_BUCKET = 60_000_000
 
 
 def _records(spark, folder, topics=None):
@@ -63,6 +65,17 @@ def partition_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
                        (F.col("offset") - F.col("prev_offset") - 1).alias("missing"))
 
 
+def with_delay(records: DataFrame) -> DataFrame:
+    """Distinct records with ``delay_us``: how far, in microseconds, a record's time
+    trails the largest time among lower offsets of its topic partition.
+
+    Negative when it is ahead of them, NULL when there are none.
+    """
+    recs = distinct_records(records).withColumn("__us", F.unix_micros("timestamp"))
+    recs = with_running_max_before(recs, ["topic", "partition"], "offset", "__us", OFFSET_BUCKET, name="__max_before")
+    return recs.withColumn("delay_us", F.col("__max_before") - F.col("__us")).drop("__us", "__max_before")
+
+
 def late_flags(records: DataFrame, seconds: int) -> DataFrame:
     """Distinct records with ``late`` and ``delay_seconds``.
 
@@ -70,14 +83,9 @@ def late_flags(records: DataFrame, seconds: int) -> DataFrame:
     offsets of its topic partition by more than ``seconds``, which is what a
     consumer reading the partition in order with that watermark delay sees.
     """
-    recs = distinct_records(records)
-    recs = with_running_max_before(
-        recs.withColumn("__us", F.unix_micros("timestamp")),
-        ["topic", "partition"], "offset", "__us", OFFSET_BUCKET, name="__max_before")
-    delay = (F.col("__max_before") - F.col("__us")) / F.lit(1_000_000.0)
-    return recs.withColumn("late", F.coalesce(delay > seconds, F.lit(False))) \
-               .withColumn("delay_seconds", F.when(F.col("late"), delay)) \
-               .drop("__us", "__max_before")
+    delay = F.col("delay_us") / F.lit(1_000_000.0)
+    return with_delay(records).withColumn("late", F.coalesce(delay > seconds, F.lit(False))) \
+        .withColumn("delay_seconds", F.when(F.col("late"), delay)).drop("delay_us")
 
 
 def late_record_counts(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
@@ -90,6 +98,45 @@ def late_record_counts(spark: SparkSession, folder: str, seconds: int = 3600) ->
                       "records", "late", "max_delay_seconds")
 
 
+def watermark_delay_choice(spark: SparkSession, folder: str, allowed_per_mille=(0, 1, 10, 50)) -> DataFrame:
+    """The watermark delay each topic needs to lose no more than a share of its records.
+
+    For every allowed loss, in records per thousand, the smallest delay that
+    keeps to it, and what it loses.  Records are counted by delay first; the
+    sums over a topic's delays then run by minutes of delay, so that no task
+    gets all delays of a topic.
+    """
+    recs = with_delay(_records(spark, folder).select(*RECORD_KEY, "timestamp"))
+    delay = F.greatest(F.coalesce("delay_us", F.lit(0)), F.lit(0))
+    counts = recs.groupBy("topic", (-delay).alias("less")).agg(F.count(F.lit(1)).alias("n"))
+    upto = with_running_sum(counts, ["topic"], "less", "n", DELAY_BUCKET, name="upto")
+    rows = upto.join(counts.groupBy("topic").agg(F.sum("n").alias("records")), "topic") \
+        .select("topic", "records", (-F.col("less")).alias("delay"), (F.col("upto") - F.col("n")).alias("lost"))
+    best = [F.min(F.when(1000 * F.col("lost") <= allowed * F.col("records"), F.struct("delay", "lost")))
+            .alias(f"at_{i}") for i, allowed in enumerate(allowed_per_mille)]
+    choices = F.array(*[F.struct(F.lit(allowed).cast("int").alias("allowed_per_mille"), F.col(f"at_{i}").alias("best"))
+                        for i, allowed in enumerate(allowed_per_mille)])
+    chosen = rows.groupBy("topic", "records").agg(*best).select("topic", "records", F.inline(choices))
+    return chosen.select("topic", "allowed_per_mille", "records", (F.col("best.delay") / 1_000_000).alias("delay_seconds"),
+                         "best.lost")
+
+
+def payload_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The members of each topic's payloads by type: how many records have them, and since when.
+
+    Every object adds a row without a member, so one pass also counts the objects.
+    """
+    parsed = with_json_object(read_topics_once(spark, table_path(folder, "topic_records")),
+                              payload_text(F.col("value")), "`resumo`: string", "obj").where("obj IS NOT NULL")
+    none = F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit(None).cast("string").alias("type")))
+    found = parsed.select("topic", "timestamp", F.inline(F.concat(none, member_types(payload_text(F.col("value"))))))
+    counts = found.groupBy("topic", "member", "type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    objects = counts.where("member IS NULL").select("topic", F.col("records").alias("objects"))
+    return counts.where("member IS NOT NULL").join(objects, "topic").select(
+        "topic", "member", "type", "records", (F.col("records") / F.col("objects")).alias("share"), "first_seen", "last_seen")
+
+
 def producer_sessions(spark: SparkSession, folder: str, gap_seconds: int = 600) -> DataFrame:
     """Bursts of records per producer key, split at idle gaps over ``gap_seconds``."""
     recs = distinct_records(_records(spark, folder).select(*RECORD_KEY, "timestamp", "key")) \
@@ -112,7 +159,7 @@ def hot_key_share(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
                          (F.col("records") / F.col("total")).cast("double").alias("share"))
 
 
-def duplicate_payloads(spark: SparkSession, folder: str, seconds: float = 5) -> DataFrame:
+def duplicate_payloads(spark: SparkSession, folder: str, seconds: float = 5, topics=None) -> DataFrame:
     """Producer retries: a record repeating the key and payload of a lower offset
     of its topic partition within ``seconds``; reports the lowest such offset.
 
@@ -123,7 +170,7 @@ def duplicate_payloads(spark: SparkSession, folder: str, seconds: float = 5) ->
     """
     width = int(max(1, round(seconds * 1_000_000)))
     digest = F.unhex(F.sha2(F.concat(F.sha2("value", 256), F.coalesce(F.sha2("key", 256), F.lit(""))), 256))
-    recs = distinct_records(_records(spark, folder).where(F.col("value").isNotNull()).select(
+    recs = distinct_records(_records(spark, folder, topics).where(F.col("value").isNotNull()).select(
         *RECORD_KEY, F.unix_micros("timestamp").alias("us"), digest.alias("digest")))
     stretch = lambda us: F.floor(us / F.lit(60 * width)).cast("long")
     seen = recs.withColumn("own", stretch(F.col("us"))).withColumn("stretch", F.explode(F.array_distinct(F.array(

@@ -47,6 +47,13 @@ class ChangeTable:
         rows = self.spark.read.schema("part bigint, upto bigint").parquet(f"{self.path}/merged/upto={done[-1]}").collect()
         return done[-1], {r.part: r.upto for r in rows}
 
+    def part_numbers(self, upto: int) -> set[int]:
+        """The parts that have rows, or had some since the last merge, after a batch."""
+        merged, folders = self._merged(upto)
+        changes = self._changes(merged, upto)
+        new = [] if changes is None else changes.select(self.part.alias("part")).distinct().collect()
+        return set(folders) | {r.part for r in new}
+
     def start(self, rows: DataFrame) -> None:
         """Store the first rows of the table, before any batch; nothing happens where they are stored."""
         self._write_parts(-1, rows, {})
