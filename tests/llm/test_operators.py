@@ -179,6 +179,27 @@ def test_best_fit_respects_every_capacity_and_wastes_little():
             assert len(bins) <= 1 + -(-sum(n * c for n, c in counts.items()) // 2048) + 1
 
 
+def sequences_made(counts, weights):
+    top = 0
+    for length, runs in itertools.groupby(packing.best_fit(counts, 256, 256, 256 ** 2, weights), lambda run: run[0]):
+        runs = list(runs)
+        for run, end in zip(runs, [after[1] for after in runs[1:]] + [counts[length]]):
+            top = max(top, run[2] - (run[1] - end) // run[3])
+    return top
+
+
+def test_documents_and_attention_decide_between_equal_room():
+    # When the piece of 20 comes, one sequence holds 80 tokens and another 50 + 30.
+    place = lambda weights: {run[0]: run[2] for run in packing.best_fit({80: 1, 50: 1, 30: 1, 20: 1}, 100, 100, 10_000, weights)}
+    by_documents, by_attention, default = place((1, 1e-5, 0)), place((1, 0, 1e-5)), place(None)
+    assert by_documents[20] == by_documents[50] != by_documents[80]
+    assert by_attention[20] == by_attention[80] and default == by_attention
+    random = np.random.default_rng(3)
+    for _ in range(20):  # which costs no sequence
+        counts = {int(n): int(c) for n, c in zip(random.integers(1, 257, 60), random.integers(1, 9, 60))}
+        assert sequences_made(counts, None) == sequences_made(counts, (1, 0, 0))
+
+
 def test_packing_round_trip(docs, odd, none):
     from tokenizers import Tokenizer
 
@@ -242,10 +263,11 @@ def test_similar_documents_match_all_pairs(spark, docs, odd, none, words, percen
         assert near_dedup.similar_documents(odd).count() == 5 and near_dedup.similar_documents(none).count() == 0
 
 
-def test_blocks_of_a_large_cluster_are_all_compared(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 3)
-    rows = [(1, 9, i, f"{BASE} tail{i}") for i in range(9)]
-    members = spark.createDataFrame(rows, "cluster long, size long, id long, text string")
+@pytest.mark.parametrize("bound, value", [("BLOCK", 3), ("BLOCK_BYTES", 1500)])
+def test_blocks_of_a_large_cluster_are_all_compared(spark, monkeypatch, bound, value):
+    monkeypatch.setattr(near_dedup, bound, value)
+    rows = [(1, 9, 9 * len(BASE), i, f"{BASE} tail{i}") for i in range(9)]
+    members = spark.createDataFrame(rows, "cluster long, size long, bytes long, id long, text string")
     found = dict(components(near_dedup.compare_clusters(members, 5, 80)).collect())
     assert found == {i: 0 for i in range(1, 9)}
 

@@ -24,7 +24,8 @@ from wordstream.llm.components import components
 BATCH = 250               # documents whose shingles are sent together
 PART_BYTES = 16_000_000   # bytes of text whose shingles one task counts
 LEAST_PARTS = 32          # so that small inputs are counted by many tasks too
-BLOCK = 4_096             # documents of a cluster that one task compares with as many others
+BLOCK = 4_096             # documents of a cluster that one task compares with as many others,
+BLOCK_BYTES = 16_000_000  # or fewer, when their texts are longer than this together
 SLOTS = 1 << 18
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)
 
@@ -58,6 +59,12 @@ def shingle_parts(rows: DataFrame, words: int, parts: int) -> DataFrame:
     schema = pa.schema([("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
                         ("sets", pa.list_(pa.int64())), ("low", pa.list_(pa.int32()))])
 
+    def row_batch(part, ends, ids, counts, value_ends, name, values) -> pa.RecordBatch:
+        lists = lambda at, flat, kind: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat, kind))
+        columns = {"part": pa.array(part, pa.int32()), "ids": lists(ends, ids, pa.int64()),
+                   "counts": lists(ends, counts, pa.int32()), name: lists(value_ends, values, schema.field(name).type.value_type)}
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(len(part), f.type)) for f in schema], schema=schema)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
@@ -67,18 +74,18 @@ def shingle_parts(rows: DataFrame, words: int, parts: int) -> DataFrame:
                 sizes = np.array([len(s) for s in sets])
                 digests = b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets)
                 flat = np.concatenate(sets)
+                yield row_batch([-1], [0, len(ids)], ids, sizes, [0, 2 * len(ids)], "sets", np.frombuffer(digests, np.int64))
                 part = ((flat >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-                owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
                 order = np.argsort(part, kind="stable")
-                ends = np.searchsorted(part[order], np.arange(parts + 1))
-                out = [(-1, ids, sizes.astype(np.int32), np.frombuffer(digests, np.int64), None)]
-                for p in range(parts):
-                    mine = order[ends[p]:ends[p + 1]]
-                    if len(mine):
-                        which, counts = np.unique(owner[mine], return_counts=True)
-                        out.append((p, ids[which], counts.astype(np.int32), None,
-                                    flat[mine].astype(np.uint32).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+                part, owner = part[order], np.repeat(np.arange(len(sets)), sizes)[order]
+                if len(part):
+                    # Where a part begins, and where a document's shingles of a part begin.
+                    new_part = np.r_[True, part[1:] != part[:-1]]
+                    begins = np.flatnonzero(new_part)
+                    own = np.flatnonzero(new_part | np.r_[True, owner[1:] != owner[:-1]])
+                    yield row_batch(part[begins], np.r_[np.searchsorted(own, begins), len(own)], ids[owner[own]],
+                                    np.diff(np.r_[own, len(part)]), np.r_[begins, len(part)], "low",
+                                    flat[order].astype(np.uint32).view(np.int32))
 
     return rows.mapInArrow(send, "part int, ids array<long>, counts array<int>, sets array<long>, low array<int>")
 
@@ -160,11 +167,12 @@ def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def compare_clusters(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect the similar documents of each cluster.
 
-    ``members`` has ``cluster``, ``size`` (its documents), ``id`` and ``text``.  A
-    cluster of more than ``BLOCK`` documents is cut into blocks, and every two
-    blocks are compared by a task of their own.
+    ``members`` has ``cluster``, ``size`` (its documents), ``bytes`` (of their
+    texts), ``id`` and ``text``.  A cluster of more than ``BLOCK`` documents or
+    ``BLOCK_BYTES`` is cut into blocks, and every two blocks are compared by a
+    task of their own.
     """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK), F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn("own", own)
     dealt = dealt.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
@@ -226,7 +234,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
                    .select("id", "n_shingles"), "likely")
 
     # Among those, the shingles by which two similar documents must meet.
-    few = saved(_only(rows, likely).select("id", "text"), "likely-texts")
+    few = saved(_only(rows, likely).select("id", "text", F.octet_length("text").alias("own_bytes")), "likely-texts")
     found = saved(shared_shingles(shingle_parts(few, words, _parts(few)).where("part >= 0")), "shared-shingles")
     met = (found.groupBy("id").agg(F.flatten(F.collect_list(F.arrays_zip("df", "shingle"))).alias("all"))
            .withColumn("shared", F.size("all")).join(likely, "id").where(rarest > 0))
@@ -236,7 +244,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
                     .where("n > 1").select("shingle", "b"), "leaders")
     clusters = components(rare.join(leaders, "shingle").select(F.col("id").alias("a"), "b"))
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("id"), "component").distinct())
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = clusters.join(few.select("id", "own_bytes"), "id").groupBy("component").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("own_bytes").alias("bytes"))
     clusters = saved(clusters.join(sizes, "component").withColumnRenamed("component", "cluster"), "clusters")
     texts = few.join(clusters, "id")
     links = compare_clusters(texts, words, percent)

@@ -139,23 +139,30 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
         cut, f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids)
 
 
+def tokens_first(tokens: int) -> tuple[float, float, float]:
+    """Weights by which room for tokens decides, and among sequences with equally much of
+    it the room for documents and attention cost: together they weigh half a token at most."""
+    return 1.0, 0.25 / tokens ** 2, 0.25 / tokens ** 2
+
+
 def best_fit(counts: dict[int, int], tokens: int, documents: int, attention: int,
-             weights: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm") -> list[tuple]:
+             weights: tuple[float, float, float] | None = None, rule: str = "norm") -> list[tuple]:
     """Place ``counts[length]`` pieces of each length into as few sequences as it can.
 
     Longest first.  A sequence has room for so many tokens, documents and
     attention cost (the sum of squared lengths).  Among open sequences with
     room on every count, the next piece goes to the one with the smallest
     weighted norm of what would be left (``rule="norm"``) or the largest
-    weighted dot product of piece and room (``"dot"``).  Equal sequences are
-    handled together, so the work depends on the number of lengths only.
+    weighted dot product of piece and room (``"dot"``).  ``weights`` are those of
+    :func:`tokens_first` by default.  Equal sequences are handled together, so the
+    work depends on the number of lengths only.
 
     Returns runs ``(length, first, sequence, each, offset)``: pieces of the
     length from number ``first`` on go to sequences from ``sequence`` on,
     ``each`` to a sequence, the first at ``offset``.
     """
     full = np.array([tokens, documents, attention], float)
-    weight = np.array(weights)
+    weight = np.array(weights or tokens_first(tokens))
     room = np.zeros((0, 3))
     where = np.zeros((0, 2), np.int64)  # first sequence, number of sequences
     runs, made = [], 0
@@ -193,7 +200,7 @@ def best_fit(counts: dict[int, int], tokens: int, documents: int, attention: int
 
 
 def pack(pieces: DataFrame, tokens: int, documents: int | None = None, attention: int | None = None,
-         weights: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm") -> DataFrame:
+         weights: tuple[float, float, float] | None = None, rule: str = "norm") -> DataFrame:
     """Give every piece of ``token_pieces`` a ``sequence_id`` and an ``offset`` there.
 
     Only the number of pieces of each length goes to the driver: at most
