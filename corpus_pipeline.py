@@ -7,6 +7,7 @@ numbers the documents it keeps in column ``__row``, which stays until they are m
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 
 from wordstream.llm.common import read, saved, text_or_empty
 from wordstream.llm.exact_dedup import exact_duplicates
-from wordstream.llm.mixing import RECIPE, mix_sources
+from wordstream.llm.mixing import BLOCKS, RECIPE, mix_sources
 from wordstream.llm.near_dedup import similar_documents
-from wordstream.llm.packing import packed_documents
+from wordstream.llm.packing import pack as place_pieces, sequences, token_pieces
 from wordstream.llm.toxicity import learning_labels, toxicity_scores
 
 ROW = "__row"
 DIGEST = "__digest"
+LEAST_SHARDS = 32
+SHARD_BYTES = 128_000_000  # of text in an output shard of the mixture
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -68,22 +71,35 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the recipe takes them, dealt and shuffled by output shard."""
+    """Documents as often as the recipe takes them, dealt and shuffled by output shard.
+
+    The number of shards follows the size of the texts.
+    """
     rows = _rows(docs)
-    taken = mix_sources(rows, **RECIPE, doc_id=ROW).select(
+    size = RECIPE["share"] * (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    shards = min(max(LEAST_SHARDS, math.ceil(size / SHARD_BYTES)), BLOCKS)
+    taken = mix_sources(rows, **RECIPE, shards=shards, doc_id=ROW).select(
         F.col("id").alias(ROW), F.explode("shards").alias("__shard"))
-    return (rows.join(taken, ROW).repartition("__shard")
+    return (rows.join(taken, ROW).repartition(shards, "__shard")
             .sortWithinPartitions("__shard", F.xxhash64("__shard", ROW)).drop(ROW, "__shard"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens.
+    """Training sequences of 2048 tokens: ``shard``, ``sequence_id``, ``ids`` and ``documents``.
+
+    ``ids`` are 16-bit little-endian numbers, ``documents`` the ids of the documents in
+    a sequence, in order.  Every file of the mixture is a shard and is packed by
+    itself, so each shard of sequences keeps the mixture's proportions.  Null texts count
+    as empty; repeated rows are packed as often as they come.
 
     Fewer words are remembered than by default: executors still hold memory
     from the stages before.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_documents(docs, path, memo_words=150_000)
+    owned = docs.select("text", F.struct("doc_id", F.xxhash64(F.input_file_name()).alias("shard")).alias("own"))
+    pieces = token_pieces(owned, path, 2048, doc_id="own", keep_ids=True, memo_words=150_000, id_bytes=2)
+    pieces = pieces.select("id.shard", F.col("id.doc_id").alias("id"), "piece", "length", "ids_crc32", "ids")
+    return sequences(place_pieces(saved(pieces, "pieces"), 2048, shard="shard"), "shard")
 
 
 STAGES = [("toxicity", drop_toxic), ("exact copies", drop_exact_copies), ("near copies", drop_near_copies),
