@@ -1,6 +1,11 @@
 """Stages of the corpus pipeline on small documents made up for the test."""
 
+import os
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -55,3 +60,33 @@ def test_numbers_stay_with_documents_until_they_are_mixed(spark, folder):
     second = corpus_pipeline.drop_near_copies(spark, first, folder)
     assert second.join(first, ["__row", "doc_id"]).count() == second.count() > 0
     assert corpus_pipeline.mix(spark, second, folder).columns == docs.columns
+
+
+def test_sequences_hold_the_mixture_shard_by_shard(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    mixed = corpus_pipeline.saved(corpus_pipeline.mix(spark, docs, folder), "mixed")
+    found = corpus_pipeline.pack(spark, mixed, folder).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    files = {}
+    for row in mixed.select("doc_id", "text", F.input_file_name().alias("file")).collect():
+        files.setdefault(row.file, []).append((row.doc_id, tokenizer.encode(row.text, add_special_tokens=False).ids))
+    shards = {}
+    for row in found:
+        ids = np.frombuffer(bytes(row.ids), "<u2").tolist()
+        assert len(ids) <= 2048
+        texts = [[]]
+        for i in ids:  # every document ends with id 0
+            texts.append([]) if i == 0 else texts[-1].append(i)
+        shards.setdefault(row.shard, []).extend(zip(row.documents, texts[:-1], strict=True))
+    assert sorted(sorted(s) for s in shards.values()) == sorted(sorted(f) for f in files.values())
+    assert len(found) == len({(r.shard, r.sequence_id) for r in found}) and len(shards) > 1
+
+
+def test_empty_tables_and_null_columns(spark, folder):
+    docs = spark.createDataFrame([(None, None, None), (None, None, None), (1, "a b", None)], "doc_id long, text string, source string")
+    for rows, kept in ((docs, 2), (docs.limit(0), 0)):
+        for _, stage in corpus_pipeline.STAGES[:3]:
+            rows = corpus_pipeline.saved(stage(spark, rows, folder), "stage")
+        assert rows.count() == kept
+        mixed = corpus_pipeline.saved(corpus_pipeline.mix(spark, rows, folder), "mixed")
+        assert (corpus_pipeline.pack(spark, mixed, folder).count() > 0) == (mixed.count() > 0) == (kept > 0)
