@@ -67,9 +67,9 @@ def test_sequences_hold_the_mixture_shard_by_shard(spark, folder):
     mixed = corpus_pipeline.saved(corpus_pipeline.mix(spark, docs, folder), "mixed")
     found = corpus_pipeline.pack(spark, mixed, folder).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    files = {}
-    for row in mixed.select("doc_id", "text", F.input_file_name().alias("file")).collect():
-        files.setdefault(row.file, []).append((row.doc_id, tokenizer.encode(row.text, add_special_tokens=False).ids))
+    parts = {}
+    for row in mixed.select("doc_id", "text", F.spark_partition_id().alias("part")).collect():
+        parts.setdefault(row.part, []).append((row.doc_id, tokenizer.encode(row.text, add_special_tokens=False).ids))
     shards = {}
     for row in found:
         ids = np.frombuffer(bytes(row.ids), "<u2").tolist()
@@ -78,7 +78,7 @@ def test_sequences_hold_the_mixture_shard_by_shard(spark, folder):
         for i in ids:  # every document ends with id 0
             texts.append([]) if i == 0 else texts[-1].append(i)
         shards.setdefault(row.shard, []).extend(zip(row.documents, texts[:-1], strict=True))
-    assert sorted(sorted(s) for s in shards.values()) == sorted(sorted(f) for f in files.values())
+    assert {n: sorted(own) for n, own in shards.items()} == {n: sorted(own) for n, own in parts.items()}
     assert len(found) == len({(r.shard, r.sequence_id) for r in found}) and len(shards) > 1
 
 

@@ -7,10 +7,11 @@ import string
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,12 +111,11 @@ def encoder(path: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, doc_id: str = "doc_id",
-                 text: str = "text", keep_ids: bool = False, memo_words: int = MEMO_WORDS, id_bytes: int = 4) -> DataFrame:
+                 text: str = "text", keep_ids: bool = False, memo_words: int = MEMO_WORDS) -> DataFrame:
     """Documents as token ids plus ``end_id``, cut where longer than ``capacity``.
 
     Returns ``id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, with
-    ``keep_ids``, the ids themselves as ``ids``: binary, little-endian, in
-    ``id_bytes`` each (2 are enough for a vocabulary of up to 65,536 tokens).
+    ``keep_ids``, the ids themselves as ``ids`` (binary, 32-bit little-endian).
     A null or empty text is the single id ``end_id``.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -132,8 +132,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start:start + 4 * capacity]
                         owners.append(i)
-                        kept = own if id_bytes == 4 else np.frombuffer(own, "<u4").astype(f"<u{id_bytes}").tobytes()
-                        rows.append((piece, start // 4, len(own) // 4, zlib.crc32(own), kept))
+                        rows.append((piece, start // 4, len(own) // 4, zlib.crc32(own), own))
                 made = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(),
                                                                     pa.binary()))]
                 yield pa.RecordBatch.from_arrays([few["id"].take(pa.array(owners)), *made][:len(columns)], columns)
@@ -202,44 +201,25 @@ def best_fit(counts: dict[int, int], tokens: int, documents: int, attention: int
     return runs
 
 
-RUNS = "length long, runs array<struct<first:long,sequence:long,each:long,offset:long>>"
-
-
-def _plan(counts: dict[int, int], tokens: int, *limits) -> list[tuple]:
-    """What :func:`best_fit` finds, as one row for each length."""
-    runs: dict[int, list[tuple]] = {}
-    for length, *run in best_fit(counts, tokens, *limits):
-        runs.setdefault(length, []).append(tuple(run))
-    return list(runs.items())
-
-
 def pack(pieces: DataFrame, tokens: int, documents: int | None = None, attention: int | None = None,
-         weights: tuple[float, float, float] | None = None, rule: str = "norm", shard: str | None = None) -> DataFrame:
+         weights: tuple[float, float, float] | None = None, rule: str = "norm") -> DataFrame:
     """Give every piece of ``token_pieces`` a ``sequence_id`` and an ``offset`` there.
 
     Only the number of pieces of each length goes to the driver: at most
     ``tokens`` numbers.  Pieces are numbered within their length and look up
     their place by that number.  ``pieces`` must be a stored table.  Without
     them, the limits on documents and attention cost never bind.
-
-    With a column ``shard`` (long), no sequence holds pieces of two shards.  Shards
-    are planned in parallel, and each numbers its sequences from 0.
     """
-    limits = documents or tokens, attention or tokens * tokens, weights, rule
-    keys = [shard, "length"] if shard else ["length"]
-    counts = pieces.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    if shard:
-        def plan_shard(rows: pd.DataFrame) -> pd.DataFrame:
-            planned = _plan(dict(zip(rows["length"].tolist(), rows["count"].tolist())), tokens, *limits)
-            return pd.DataFrame([(rows[shard].iloc[0], length, runs) for length, runs in planned], columns=[*keys, "runs"])
-
-        placed = counts.groupBy(shard).applyInPandas(plan_shard, f"{shard} long, {RUNS}")
-    else:
-        found = _plan({n: c for n, c in counts.collect()}, tokens, *limits)
-        placed = F.broadcast(pieces.sparkSession.createDataFrame(found, RUNS))
-    ranked = numbered(pieces, keys, ["id", "piece", "ids_crc32"], "__rank")
+    counts = {n: c for n, c in pieces.groupBy("length").count().collect()}
+    runs: dict[int, list[tuple]] = {}
+    for length, *run in best_fit(counts, tokens, documents or tokens, attention or tokens * tokens, weights, rule):
+        runs.setdefault(length, []).append(tuple(run))
+    spark = pieces.sparkSession
+    plan = spark.createDataFrame(list(runs.items()), "length long, runs array<struct<"
+                                 "first:long,sequence:long,each:long,offset:long>>")
+    ranked = numbered(pieces, ["length"], ["id", "piece", "ids_crc32"], "__rank")
     own = F.element_at(F.filter("runs", lambda r: r["first"] <= F.col("__rank")), -1)
-    placed = ranked.join(placed, keys).withColumn("__run", own)
+    placed = ranked.join(F.broadcast(plan), "length").withColumn("__run", own)
     after = F.col("__rank") - F.col("__run.first")
     each = F.col("__run.each")
     return (placed.withColumn("sequence_id", F.col("__run.sequence") + F.floor(after / each))
@@ -247,17 +227,65 @@ def pack(pieces: DataFrame, tokens: int, documents: int | None = None, attention
             .drop("runs", "__rank", "__run"))
 
 
-def sequences(packed: DataFrame, shard: str | None = None) -> DataFrame:
+def sequences(packed: DataFrame) -> DataFrame:
     """The packed sequences themselves: ``sequence_id``, ``ids`` (binary) and the
-    ``documents`` in them; ``packed`` comes from pieces with ``ids``.  With a column
-    ``shard``, sequences are told apart by it too."""
-    keys = [shard, "sequence_id"] if shard else ["sequence_id"]
+    ``documents`` in them; ``packed`` comes from pieces with ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "id", "ids")))
-    return packed.groupBy(*keys).agg(parts.alias("parts")).select(
-        *keys, F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])).alias("ids"),
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])).alias("ids"),
         F.col("parts.id").alias("documents"))
 
 
+def fill_sequences(pieces: dict[int, list[tuple]], tokens: int) -> Iterator[tuple[list, bytes]]:
+    """Pack pieces ``(owner, ids)``, given by length, and yield each sequence's owners and ids."""
+    made: dict[int, list[tuple]] = {}
+    runs = best_fit({n: len(own) for n, own in pieces.items()}, tokens, tokens, tokens * tokens)
+    for length, own in groupby(runs, key=lambda run: run[0]):
+        own = list(own)
+        for (_, first, sequence, each, offset), end in zip(own, [run[1] for run in own[1:]] + [len(pieces[length])]):
+            for n in range(end - first):
+                made.setdefault(sequence + n // each, []).append((offset + n % each * length, *pieces[length][first + n]))
+    for sequence in sorted(made):
+        parts = sorted(made.pop(sequence), key=lambda part: part[0])
+        yield [owner for _, owner, _ in parts], b"".join(ids for _, _, ids in parts)
+
+
+def packed_partitions(docs: DataFrame, tokenizer: str, tokens: int = 2048, end_id: int = 0, doc_id: str = "doc_id",
+                      text: str = "text", memo_words: int = MEMO_WORDS) -> DataFrame:
+    """Token sequences, packed apart for every partition of ``docs``.
+
+    Returns ``shard`` (the partition), ``sequence_id`` (from 0 in each), ``ids``
+    (binary, 16-bit little-endian, so for vocabularies of up to 65,536 tokens) and
+    ``documents``, the owners of its pieces in order.  Nothing is shuffled: what
+    is mixed in ``docs`` stays so.  A task holds the ids of its partition, two bytes
+    a token; Spark bounds partitions of a stored table by ``spark.sql.files.maxPartitionBytes``.
+    """
+    kind = docs.schema[doc_id].dataType.simpleString()
+    end = int(end_id).to_bytes(4, "little")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces: dict[int, list[tuple]] = {}
+        for batch in batches:
+            owners = batch["id"]
+            for at in range(0, batch.num_rows, 512):
+                few = batch.slice(at, 512)
+                for owner, ids in zip(few["id"].to_pylist(), encoder(tokenizer, memo_words).encode(few["text"].to_pylist())):
+                    short = np.frombuffer(ids + end, "<u4").astype("<u2").tobytes()
+                    for start in range(0, len(short), 2 * tokens):
+                        own = short[start:start + 2 * tokens]
+                        pieces.setdefault(len(own) // 2, []).append((owner, own))
+        if pieces:
+            shard, filled = TaskContext.get().partitionId(), enumerate(fill_sequences(pieces, tokens))
+            while some := list(islice(filled, 512)):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([shard] * len(some), pa.int32()), pa.array([n for n, _ in some], pa.int64()),
+                    pa.array([ids for _, (_, ids) in some], pa.binary()),
+                    pa.array([own for _, (own, _) in some], pa.list_(owners.type))], ["shard", "sequence_id", "ids", "documents"])
+
+    return docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text")).mapInArrow(
+        fill, f"shard int, sequence_id long, ids binary, documents array<{kind}>")
+
+
 def packed_documents(docs: DataFrame, tokenizer: str, tokens: int = 2048,
                      memo_words: int = MEMO_WORDS) -> DataFrame:
     """Where every piece of every document lies in sequences of ``tokens``."""
