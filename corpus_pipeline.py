@@ -17,7 +17,7 @@ from wordstream.llm.common import read, saved, text_or_empty
 from wordstream.llm.exact_dedup import exact_duplicates
 from wordstream.llm.mixing import BLOCKS, RECIPE, mix_sources
 from wordstream.llm.near_dedup import similar_documents
-from wordstream.llm.packing import pack as place_pieces, sequences, token_pieces
+from wordstream.llm.packing import packed_partitions
 from wordstream.llm.toxicity import learning_labels, toxicity_scores
 
 ROW = "__row"
@@ -87,19 +87,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens: ``shard``, ``sequence_id``, ``ids`` and ``documents``.
 
-    ``ids`` are 16-bit little-endian numbers, ``documents`` the ids of the documents in
-    a sequence, in order.  Every file of the mixture is a shard and is packed by
-    itself, so each shard of sequences keeps the mixture's proportions.  Null texts count
-    as empty; repeated rows are packed as often as they come.
+    Every partition of the stored mixture is packed by itself, so each shard of
+    sequences keeps the mixture's proportions.  Null texts count as empty; repeated
+    rows are packed as often as they come.
 
     Fewer words are remembered than by default: executors still hold memory
     from the stages before.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    owned = docs.select("text", F.struct("doc_id", F.xxhash64(F.input_file_name()).alias("shard")).alias("own"))
-    pieces = token_pieces(owned, path, 2048, doc_id="own", keep_ids=True, memo_words=150_000, id_bytes=2)
-    pieces = pieces.select("id.shard", F.col("id.doc_id").alias("id"), "piece", "length", "ids_crc32", "ids")
-    return sequences(place_pieces(saved(pieces, "pieces"), 2048, shard="shard"), "shard")
+    return packed_partitions(docs, path, memo_words=150_000)
 
 
 STAGES = [("toxicity", drop_toxic), ("exact copies", drop_exact_copies), ("near copies", drop_near_copies),
