@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstream.functions.labels import date_label, share, share_label
 from wordstream.operators.sequences import top_k_per_group
+from wordstream.session import exists
+
+SLICES_PER_TASK = 1_000_000
 
 
 def share_of_total(slices: DataFrame, group: str, amount: str = "amount") -> DataFrame:
@@ -61,6 +64,31 @@ def new_report_id() -> str:
 
 
 def write_reports(reports: DataFrame, path: str) -> None:
-    """Write report rows partitioned by report_id, replacing only the reports written."""
-    (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_id").parquet(path))
+    """Write report rows partitioned by report_id, replacing only the reports written.
+
+    A folder and a file per report cost far more than their few rows.  So reports are
+    dealt over all shuffle partitions, however few bytes they hold, and each is written
+    by one task; only a report with more than ``SLICES_PER_TASK`` slices takes several.
+    Replacing moves every report's folder once more, one by one, so a new ``path`` does without.
+    """
+    spark = reports.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = reports.repartition(tasks, "report_id", F.floor(F.col("slice_no") / SLICES_PER_TASK))
+    writer = dealt.write.partitionBy("report_id")
+    if exists(spark, path):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def read_reports(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Reports written by ``write_reports``.
+
+    Spark lists up to 10,000 folders in a task each; here a task lists many of them.
+    """
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(listing)
+    spark.conf.set(listing, spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        return spark.read.schema(schema).parquet(path)
+    finally:
+        spark.conf.set(listing, before)
